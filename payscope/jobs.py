@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.operators import reports
+from payscope.operators import dashboard, investigations, reports
 from payscope.sources.tables import load_tables
 
 
@@ -48,3 +48,47 @@ def top_spend_to_income(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_state_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cross_state_fraud(load_tables(spark, tables_dir))
+
+
+def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.dashboard_kpis(load_tables(spark, tables_dir))
+
+
+def latest_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.latest_monthly_summary(load_tables(spark, tables_dir))
+
+
+def alert_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.alert_queue(load_tables(spark, tables_dir))
+
+
+def open_alert_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.open_alert_queue(load_tables(spark, tables_dir))
+
+
+def activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigations.activity_profile(load_tables(spark, tables_dir))
+
+
+def card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History of the busiest card, as chosen by activity_profile."""
+    db = load_tables(spark, tables_dir)
+    return investigations.card_history(db, investigations.profile_arguments(db)["card_id"])
+
+
+def merchant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History of the busiest merchant, as chosen by activity_profile."""
+    db = load_tables(spark, tables_dir)
+    return investigations.merchant_history(db, investigations.profile_arguments(db)["merchant_id"])
+
+
+def recent_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud since the start of the last ninety days of data."""
+    db = load_tables(spark, tables_dir)
+    return investigations.recent_fraud(db, investigations.profile_arguments(db)["recent_start"])
+
+
+def monthly_state_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State report since the start of the last ninety days of data."""
+    db = load_tables(spark, tables_dir)
+    return investigations.monthly_state_report(db, investigations.profile_arguments(db)["recent_start"])
