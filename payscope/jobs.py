@@ -8,9 +8,13 @@ sub-folder per run and return what they stored, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.operators import dashboard, investigations, reports
+from payscope.operators import alerts, dashboard, investigations, reports
+from payscope.session import new_output_dir
+from payscope.sources import sinks
 from payscope.sources.tables import load_tables
 
 
@@ -92,3 +96,40 @@ def monthly_state_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State report since the start of the last ninety days of data."""
     db = load_tables(spark, tables_dir)
     return investigations.monthly_state_report(db, investigations.profile_arguments(db)["recent_start"])
+
+
+def open_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open alerts for fraud payments without one and append them to an alert store."""
+    db = load_tables(spark, tables_dir)
+    store = f"{new_output_dir(spark, 'open_fraud_alerts')}/fraud_alerts"
+    sinks.append_rows(alerts.open_fraud_alerts(db), store)
+    return sinks.read_table(spark, store)
+
+
+def review_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of each analyst decision; applied reviews go to a review log."""
+    db = load_tables(spark, tables_dir)
+    out = new_output_dir(spark, "review_outcomes")
+    outcomes = sinks.write_table(alerts.review_outcomes(db.fraud_alerts, db.alert_reviews), f"{out}/outcomes")
+    sinks.append_rows(alerts.applied_reviews(outcomes), f"{out}/review_log")
+    return outcomes.select("seq", "alert_id", "outcome")
+
+
+def review_with_default_reviewer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review form semantics: a missing or empty reviewer becomes 'analyst'."""
+    db = load_tables(spark, tables_dir)
+    out = new_output_dir(spark, "review_with_default_reviewer")
+    outcomes = sinks.write_table(
+        alerts.review_outcomes(db.fraud_alerts, db.alert_reviews, default_reviewer="analyst"), f"{out}/outcomes")
+    sinks.append_rows(alerts.applied_reviews(outcomes), f"{out}/review_log")
+    return outcomes.select("seq", "alert_id", "outcome", "reviewer_used")
+
+
+def alert_state_after_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert state after the decisions, with undated reviews stamped at the run's start."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    return alerts.alert_state_after_reviews(load_tables(spark, tables_dir), now)
+
+
+def reconcile_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.reconcile_alerts(load_tables(spark, tables_dir))
