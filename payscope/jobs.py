@@ -12,7 +12,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.operators import alerts, dashboard, investigations, reports
+from payscope.operators import alerts, dashboard, investigations, quality, reports
+from payscope.plans import load
 from payscope.session import new_output_dir
 from payscope.sources import sinks
 from payscope.sources.tables import load_tables
@@ -133,3 +134,32 @@ def alert_state_after_reviews(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def reconcile_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.reconcile_alerts(load_tables(spark, tables_dir))
+
+
+def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_required_columns(load_tables(spark, tables_dir))
+
+
+def check_domain_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_domain_rules(load_tables(spark, tables_dir))
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique_keys(load_tables(spark, tables_dir))
+
+
+def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_references(load_tables(spark, tables_dir))
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.data_quality_report(load_tables(spark, tables_dir))
+
+
+def reconcile_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reconcile_monthly_summary(load_tables(spark, tables_dir))
+
+
+def load_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the typed tables and write the passing rows into a fresh folder."""
+    return load.load_typed_tables(load_tables(spark, tables_dir), new_output_dir(spark, "load_typed_tables"))
