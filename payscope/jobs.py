@@ -12,10 +12,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payscope.operators import alerts, dashboard, investigations, quality, reports
-from payscope.plans import load
+from payscope.operators import alerts, dashboard, ingest, investigations, quality, reports
+from payscope.plans import load, raw_load
 from payscope.session import new_output_dir
-from payscope.sources import sinks
+from payscope.sources import raw, sinks
 from payscope.sources.tables import load_tables
 
 
@@ -163,3 +163,76 @@ def reconcile_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def load_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the typed tables and write the passing rows into a fresh folder."""
     return load.load_typed_tables(load_tables(spark, tables_dir), new_output_dir(spark, "load_typed_tables"))
+
+
+def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return raw.read_raw(spark, f"{tables_dir}/{name}.parquet")
+
+
+def clean_raw_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.clean_raw_users(_raw(spark, tables_dir, "raw_users"))
+
+
+def clean_raw_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.clean_raw_cards(_raw(spark, tables_dir, "raw_cards"))
+
+
+def infer_customers_from_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.infer_customers_from_cards(_raw(spark, tables_dir, "raw_cards"))
+
+
+def infer_cards_from_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.infer_cards_from_txns(_raw(spark, tables_dir, "raw_txns"))
+
+
+def build_merchant_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lookup = load_tables(spark, tables_dir).merchant_categories
+    return ingest.build_merchant_categories(_raw(spark, tables_dir, "raw_txns"), lookup)
+
+
+def build_merchants_from_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.build_merchants_from_txns(_raw(spark, tables_dir, "raw_txns"))
+
+
+def build_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cards = ingest.clean_raw_cards(_raw(spark, tables_dir, "raw_cards"))
+    return ingest.build_transactions(_raw(spark, tables_dir, "raw_txns"), cards)
+
+
+def quarantine_invalid_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that cannot be loaded, also written to a quarantine folder."""
+    cards = ingest.clean_raw_cards(_raw(spark, tables_dir, "raw_cards"))
+    built = ingest.build_transactions(_raw(spark, tables_dir, "raw_txns"), cards)
+    path = f"{new_output_dir(spark, 'quarantine_invalid_txns')}/quarantine"
+    return sinks.write_table(ingest.quarantine_invalid_txns(built), path)
+
+
+def sample_head_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw.sample_head(_raw(spark, tables_dir, "raw_txns"))
+
+
+def sample_bernoulli_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw.sample_bernoulli(_raw(spark, tables_dir, "raw_txns"))
+
+
+def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run of the bulk load: counts only, nothing written."""
+    lookup = load_tables(spark, tables_dir).merchant_categories
+    return raw_load.load_raw_exports(
+        spark, f"{tables_dir}/raw_txns.parquet", lookup, out_dir="", dry_run=True,
+        users_path=f"{tables_dir}/raw_users.parquet", cards_path=f"{tables_dir}/raw_cards.parquet")
+
+
+def load_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk load of the three raw exports into a fresh folder."""
+    lookup = load_tables(spark, tables_dir).merchant_categories
+    return raw_load.load_raw_exports(
+        spark, f"{tables_dir}/raw_txns.parquet", lookup, new_output_dir(spark, "load_raw_exports"),
+        users_path=f"{tables_dir}/raw_users.parquet", cards_path=f"{tables_dir}/raw_cards.parquet")
+
+
+def load_raw_txns_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk load from the transactions export alone, inferring cards and customers."""
+    lookup = load_tables(spark, tables_dir).merchant_categories
+    return raw_load.load_raw_exports(
+        spark, f"{tables_dir}/raw_txns.parquet", lookup, new_output_dir(spark, "load_raw_txns_only"))

@@ -14,7 +14,7 @@ def parents_of(table: str) -> list[str]:
     return [parent for _, child, _, parent, _ in S.RELATIONS if child == table]
 
 
-def load_validated(spark: SparkSession, frames: dict[str, DataFrame], out_dir: str,
+def load_validated(spark: SparkSession, frames: dict, out_dir: str,
                    extra_rejected: DataFrame | None = None) -> DataFrame:
     """Validate and write each table of ``frames`` in load order.
 
@@ -23,8 +23,11 @@ def load_validated(spark: SparkSession, frames: dict[str, DataFrame], out_dir: s
     its reference checks read the parents *as written*, so a row whose parent
     was rejected is rejected too.  Rejected rows go to ``<out_dir>/rejected``
     as (table_name, row_key, reasons).  ``extra_rejected`` holds rows already
-    turned away earlier in a pipeline, in the same shape.  Returns one row per
-    table: table_name, written, rejected (identical repeated rows count once).
+    turned away earlier in a pipeline, in the same shape.  A value of
+    ``frames`` may also be a function of the tables written so far, for tables
+    derived from their parents (alerts opened for written fraud payments).
+    Returns one row per table: table_name, written, rejected (identical
+    repeated rows count once).
     """
     written: dict[str, DataFrame] = {}
     rejected_path = f"{out_dir}/rejected"
@@ -35,7 +38,10 @@ def load_validated(spark: SparkSession, frames: dict[str, DataFrame], out_dir: s
         if table not in frames:
             continue
         parents = {p: written[p] for p in parents_of(table) if p in written}
-        checked = validate_rows(table, frames[table], parents)
+        source = frames[table]
+        if callable(source):
+            source = source(dict(written))
+        checked = validate_rows(table, source, parents)
         # Materialise the verdicts once; the kept and rejected writes both read them.
         checked_path = f"{out_dir}/_checked/{table}"
         checked.write.parquet(checked_path)
