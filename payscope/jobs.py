@@ -13,7 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators import alerts, dashboard, ingest, investigations, quality, reports
-from payscope.plans import load, raw_load
+from payscope.functions.arith import month_start
+from payscope.plans import append, load, raw_load, storage, suites
 from payscope.session import new_output_dir
 from payscope.sources import raw, sinks
 from payscope.sources.tables import load_tables
@@ -236,3 +237,65 @@ def load_raw_txns_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = load_tables(spark, tables_dir).merchant_categories
     return raw_load.load_raw_exports(
         spark, f"{tables_dir}/raw_txns.parquet", lookup, new_output_dir(spark, "load_raw_txns_only"))
+
+
+def write_txns_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store distinct payments partitioned by month in a fresh folder; returns it read back."""
+    path = f"{new_output_dir(spark, 'write_txns_by_month')}/card_txns_by_month"
+    return storage.write_txns_by_month(load_tables(spark, tables_dir), path)
+
+
+def write_clustered_by_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store payments clustered by card (alerts beside them); returns the payments read back."""
+    return storage.write_clustered_by_card(load_tables(spark, tables_dir),
+                                           new_output_dir(spark, "write_clustered_by_card"))
+
+
+def export_monthly_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{new_output_dir(spark, 'export_monthly_json')}/monthly_summary.json"
+    return storage.export_monthly_json(load_tables(spark, tables_dir), path)
+
+
+def refresh_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a fresh summary store for every month with payments; returns the store."""
+    db = load_tables(spark, tables_dir)
+    months = [r.month for r in db.card_txns.select(month_start("txn_timestamp").alias("month")).distinct().collect()]
+    store = f"{new_output_dir(spark, 'refresh_monthly_summary')}/monthly_summary"
+    return storage.refresh_monthly_summary(db, store, months)
+
+
+BATCH_SPLIT = datetime(2025, 7, 1)
+
+
+def append_transaction_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments dated from 2025-07-01 on are inserted as a batch into the earlier ones."""
+    db = load_tables(spark, tables_dir)
+    stored, batch = append.split_by_time(db.card_txns, BATCH_SPLIT)
+    return append.append_transaction_batch(db, stored, batch, new_output_dir(spark, "append_transaction_batch"))
+
+
+def append_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the 2025-07-01 batch and refresh the stored summary for its months."""
+    db = load_tables(spark, tables_dir)
+    stored, batch = append.split_by_time(db.card_txns, BATCH_SPLIT)
+    return append.append_and_refresh(db, stored, batch, new_output_dir(spark, "append_and_refresh"))
+
+
+def scale_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grow the payment table to twice its distinct size plus one, for load tests."""
+    db = load_tables(spark, tables_dir)
+    target = 2 * db.card_txns.select("transaction_id").distinct().count() + 1
+    return append.write_scaled(db, target, new_output_dir(spark, "scale_transactions"))
+
+
+def nightly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suites.nightly_reports(load_tables(spark, tables_dir), new_output_dir(spark, "nightly_reports"))
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suites.dashboard_refresh(load_tables(spark, tables_dir), new_output_dir(spark, "dashboard_refresh"))
+
+
+def investigation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suites.investigation_suite(load_tables(spark, tables_dir),
+                                      new_output_dir(spark, "investigation_suite"))

@@ -35,6 +35,8 @@ def payments(db: Tables, *columns: str, where=None) -> DataFrame:
     if where is not None:
         txns = txns.where(where)
     cols = list(dict.fromkeys(["transaction_id", *columns]))
+    if db.distinct_txns:
+        return txns.select(*cols)
     return distinct_payments(txns.select(*cols))
 
 
@@ -225,7 +227,7 @@ def alert_payments(db: Tables, alerts: DataFrame, *columns: str) -> DataFrame:
     """
     keys = alerts.select("transaction_id").distinct()
     txns = db.card_txns.select("transaction_id", *columns).join(keys, "transaction_id", "left_semi")
-    return distinct_payments(txns)
+    return txns if db.distinct_txns else distinct_payments(txns)
 
 
 def alert_workflow_report(db: Tables, alerts: DataFrame | None = None) -> DataFrame:

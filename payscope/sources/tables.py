@@ -15,9 +15,13 @@ class Tables:
     appends pass DataFrames built in memory.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str | None = None, distinct_txns: bool = False,
+                 **frames: DataFrame):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
+        # True when card_txns already holds one row per transaction_id (a stored snapshot),
+        # so jobs can skip the de-duplication shuffle.
+        self.distinct_txns = distinct_txns
         self._frames: dict[str, DataFrame] = dict(frames)
 
     def table(self, name: str) -> DataFrame:
@@ -32,11 +36,25 @@ class Tables:
             raise AttributeError(name)
         return self.table(name)
 
-    def replace(self, **frames: DataFrame) -> "Tables":
+    def replace(self, distinct_txns: bool | None = None, **frames: DataFrame) -> "Tables":
         """A copy of the bundle with some tables swapped."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.folder, **merged)
+        flag = self.distinct_txns if distinct_txns is None else distinct_txns
+        if "card_txns" in frames and distinct_txns is None:
+            flag = False
+        return Tables(self.spark, self.folder, flag, **merged)
+
+    def snapshot(self) -> "Tables":
+        """Bind every table now: each DataFrame keeps the file listing it was created with,
+        so every job run on the returned bundle reads the same version of the tables."""
+        for name in ("merchant_categories", "merchants", "cardholders", "cards", "card_txns",
+                     "fraud_alerts", "alert_reviews"):
+            try:
+                self.table(name)
+            except Exception:
+                pass
+        return self
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
