@@ -13,11 +13,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators import alerts, dashboard, ingest, investigations, quality, reports
+from payscope import schema as S
 from payscope.functions.arith import month_start
 from payscope.plans import append, load, raw_load, storage, suites
 from payscope.session import new_output_dir
 from payscope.sources import raw, sinks
 from payscope.sources.tables import load_tables
+from payscope.streaming import pipelines
 
 
 def monthly_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,3 +301,46 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def investigation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suites.investigation_suite(load_tables(spark, tables_dir),
                                       new_output_dir(spark, "investigation_suite"))
+
+
+def _txn_stream(spark: SparkSession, tables_dir: str):
+    return pipelines.table_stream(spark, tables_dir, S.CARD_TXNS, file_glob=f"{S.CARD_TXNS}.parquet")
+
+
+def _ingest(spark: SparkSession, tables_dir: str, job: str) -> str:
+    db = load_tables(spark, tables_dir)
+    out = new_output_dir(spark, job)
+    pipelines.start_payment_ingest(_txn_stream(spark, tables_dir), db.cards, db.merchants, db.fraud_alerts, out)
+    return out
+
+
+def stream_ingest_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream card_txns into a payment store; returns the store after the stream is consumed."""
+    return pipelines.read_ingested(spark, _ingest(spark, tables_dir, "stream_ingest_txns"))
+
+
+def stream_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream card_txns and return the alerts opened for accepted fraud payments."""
+    return pipelines.read_stream_alerts(spark, _ingest(spark, tables_dir, "stream_fraud_alerts"))
+
+
+def stream_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = load_tables(spark, tables_dir)
+    out = new_output_dir(spark, "stream_monthly_summary")
+    pipelines.start_monthly_summary(_txn_stream(spark, tables_dir), db.merchants, out)
+    return pipelines.read_monthly_summary(spark, out)
+
+
+def stream_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = load_tables(spark, tables_dir)
+    out = new_output_dir(spark, "stream_kpis")
+    pipelines.start_kpis(_txn_stream(spark, tables_dir), out)
+    return pipelines.read_kpis(spark, out, db.fraud_alerts)
+
+
+def stream_alert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = load_tables(spark, tables_dir)
+    out = new_output_dir(spark, "stream_alert_reviews")
+    decisions = pipelines.table_stream(spark, tables_dir, S.ALERT_REVIEWS, file_glob=f"{S.ALERT_REVIEWS}.parquet")
+    pipelines.start_review_stream(decisions, db.fraud_alerts, out)
+    return pipelines.read_review_outcomes(spark, out)
