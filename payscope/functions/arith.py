@@ -73,3 +73,19 @@ def sql_pct(part: str, whole: str, places: int = 2) -> str:
 
 def sql_mean_money(total: str, count: str, places: int = 2) -> str:
     return sql_round_ratio(f"({total}) * 100", f"({count}) * 100", places)
+
+
+def ntz(value) -> Column:
+    """A zone-free timestamp literal from a Python date or datetime.
+
+    Built from text, so the session time zone never shifts it.
+    """
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

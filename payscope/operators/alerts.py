@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope import schema as S
+from payscope.functions.arith import ntz
 from payscope.functions.ordinal import rank_in_order
 from payscope.operators.reports import payments
 from payscope.sources.tables import Tables, distinct_payments
@@ -155,7 +156,7 @@ def alert_state(alerts: DataFrame, applied: DataFrame, now: dt.datetime) -> Data
     applied review keep every stored value.
     """
     a = applied.select("alert_id", F.col("decision").alias("_decision"), F.col("reviewer").alias("_by"),
-                       F.coalesce(F.col("decided_at"), F.lit(now).cast("timestamp_ntz")).alias("_at"))
+                       F.coalesce(F.col("decided_at"), ntz(now)).alias("_at"))
     j = alerts.join(a, "alert_id", "left")
     hit = F.col("_decision").isNotNull()
     return j.select("alert_id", "transaction_id",

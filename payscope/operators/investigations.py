@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscope.functions.arith import ntz
 from payscope.operators.reports import monthly_state_totals, payments
 from payscope.operators.topk import top_distinct
 from payscope.sources.tables import Tables
@@ -71,7 +72,7 @@ ORDER BY txn_timestamp DESC, transaction_id LIMIT 100
 
 def recent_fraud(db: Tables, since: dt.datetime, n: int = 100) -> DataFrame:
     """Newest distinct fraud payments at or after ``since`` with card owner and merchant."""
-    txns = (db.card_txns.where(F.col("is_fraud") & (F.col("txn_timestamp") >= F.lit(since).cast("timestamp_ntz")))
+    txns = (db.card_txns.where(F.col("is_fraud") & (F.col("txn_timestamp") >= ntz(since)))
             .select("transaction_id", "card_id", "merchant_id", "txn_timestamp", "amount"))
     merchants = db.merchants.select("merchant_id", "merchant_name", "merchant_state")
     cards = db.cards.select("card_id", "customer_id")
@@ -95,7 +96,7 @@ def monthly_state_report(db: Tables, since: dt.datetime) -> DataFrame:
 
     The first month may be partial.  The time filter is pushed to the scan.
     """
-    where = F.col("txn_timestamp") >= F.lit(since).cast("timestamp_ntz")
+    where = F.col("txn_timestamp") >= ntz(since)
     return monthly_state_totals(db, where=where)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope import schema as S
-from payscope.functions.arith import month_start
+from payscope.functions.arith import month_start, ntz
 from payscope.functions.ordinal import rank_in_order
 from payscope.operators.alerts import ALERT_COLUMNS, max_alert_id, new_alert_rows, number_alerts
 from payscope.operators.quality import NOT_NULL
@@ -72,7 +72,7 @@ def append_transaction_batch(db: Tables, stored: DataFrame, batch: DataFrame, st
 
 def split_by_time(txns: DataFrame, at: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(rows dated before ``at``, the rest): the stored part and the batch of a test split."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = ntz(at)
     return txns.where(F.col("txn_timestamp") < t), txns.where(~(F.col("txn_timestamp") < t))
 
 
