@@ -169,7 +169,9 @@ def load_typed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return raw.read_raw(spark, f"{tables_dir}/{name}.parquet")
+    """The export numbered and staged once as Parquet in a fresh shared folder."""
+    stage = f"{new_output_dir(spark, 'raw_stage')}/{name}"
+    return raw.stage_raw(spark, f"{tables_dir}/{name}.parquet", stage)
 
 
 def clean_raw_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from payscope.functions.ordinal import dense_number
 from payscope.operators import ingest
 from payscope.operators.alerts import new_alert_rows
 from payscope.plans.load import load_validated
-from payscope.sources.raw import LINE, read_raw
+from payscope.sources.raw import LINE, read_raw, stage_raw
 
 # Names of the written tables as the load reports them.
 REPORT_NAMES = {
@@ -47,8 +47,12 @@ class Prepared:
 
 
 def read_exports(spark: SparkSession, txns_path: str, users_path: str | None = None,
-                 cards_path: str | None = None) -> tuple:
-    """Read the exports and fail before any write when a required header is missing."""
+                 cards_path: str | None = None, stage_dir: str | None = None) -> tuple:
+    """Read the exports and fail before any write when a required header is missing.
+
+    With ``stage_dir``, each export is numbered once and staged there as
+    Parquet (after the header check) so the build steps re-read columns, not text.
+    """
     txns = read_raw(spark, txns_path)
     users = read_raw(spark, users_path) if users_path else None
     cards = read_raw(spark, cards_path) if cards_path else None
@@ -61,6 +65,10 @@ def read_exports(spark: SparkSession, txns_path: str, users_path: str | None = N
                 problems.append(f"{label} export lacks {', '.join(missing)}")
     if problems:
         raise ValueError("; ".join(problems))
+    if stage_dir:
+        txns = stage_raw(spark, txns_path, f"{stage_dir}/raw_txns")
+        users = stage_raw(spark, users_path, f"{stage_dir}/raw_users") if users_path else None
+        cards = stage_raw(spark, cards_path, f"{stage_dir}/raw_cards") if cards_path else None
     return users, cards, txns
 
 
@@ -145,7 +153,8 @@ def load_raw_exports(spark: SparkSession, txns_path: str, lookup: DataFrame, out
                      users_path: str | None = None, cards_path: str | None = None,
                      dry_run: bool = False) -> DataFrame:
     """Whole bulk load.  A dry run returns ``load_report`` and writes nothing."""
-    users, cards, txns = read_exports(spark, txns_path, users_path, cards_path)
+    stage = None if dry_run else f"{out_dir}/_staged"
+    users, cards, txns = read_exports(spark, txns_path, users_path, cards_path, stage)
     p = prepare(txns, lookup, users, cards)
     if dry_run:
         return load_report(p)
