@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,10 @@ def load_validated(spark: SparkSession, frames: dict, out_dir: str,
         source = frames[table]
         if callable(source):
             source = source(dict(written))
-        checked = validate_rows(table, source, parents)
-        # Materialise the verdicts once; the kept and rejected writes both read them.
-        checked_path = f"{out_dir}/_checked/{table}"
-        checked.write.parquet(checked_path)
-        checked = spark.read.parquet(checked_path)
+        # The verdicts are computed once and kept (memory, then executor disk) for the
+        # kept-rows write, the rejected-rows write and the tally; a lost executor's
+        # share is recomputed from the plan.
+        checked = validate_rows(table, source, parents).persist(StorageLevel.MEMORY_AND_DISK)
         ok = F.size("reasons") == 0
         checked.where(ok).drop("reasons").write.parquet(f"{out_dir}/{table}.parquet")
         (checked.where(~ok)
@@ -54,6 +54,7 @@ def load_validated(spark: SparkSession, frames: dict, out_dir: str,
          .write.mode("append").parquet(rejected_path))
         written[table] = spark.read.parquet(f"{out_dir}/{table}.parquet")
         tally = checked.agg(F.count_if(ok).alias("written"), F.count_if(~ok).alias("rejected")).first()
+        checked.unpersist()
         counts.append((table, int(tally["written"]), int(tally["rejected"])))
     result = spark.createDataFrame(counts, "table_name string, written long, rejected long")
     write_statistics(result, out_dir)
