@@ -8,7 +8,7 @@ sub-folder per run and return what they stored, read back.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ from payscope.plans import append, load, raw_load, storage, suites
 from payscope.session import new_output_dir
 from payscope.sources import raw, sinks
 from payscope.sources.tables import load_tables
-from payscope.streaming import pipelines
+from payscope.streaming import flows
 
 
 def monthly_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,9 +130,13 @@ def review_with_default_reviewer(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def alert_state_after_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alert state after the decisions, with undated reviews stamped at the run's start."""
-    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    return alerts.alert_state_after_reviews(load_tables(spark, tables_dir), now)
+    """Alert state after the decisions; undated reviews are stamped at the latest recorded time.
+
+    Using the newest time found in the alerts and decisions (rather than the
+    wall clock) makes reruns on the same tables return the same rows.
+    """
+    db = load_tables(spark, tables_dir)
+    return alerts.alert_state_after_reviews(db, alerts.latest_recorded_time(db))
 
 
 def reconcile_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,43 +310,43 @@ def investigation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _txn_stream(spark: SparkSession, tables_dir: str):
-    return pipelines.table_stream(spark, tables_dir, S.CARD_TXNS, file_glob=f"{S.CARD_TXNS}.parquet")
+    return flows.table_stream(spark, tables_dir, S.CARD_TXNS, file_glob=f"{S.CARD_TXNS}.parquet")
 
 
 def _ingest(spark: SparkSession, tables_dir: str, job: str) -> str:
     db = load_tables(spark, tables_dir)
     out = new_output_dir(spark, job)
-    pipelines.start_payment_ingest(_txn_stream(spark, tables_dir), db.cards, db.merchants, db.fraud_alerts, out)
+    flows.start_payment_ingest(_txn_stream(spark, tables_dir), db.cards, db.merchants, db.fraud_alerts, out)
     return out
 
 
 def stream_ingest_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream card_txns into a payment store; returns the store after the stream is consumed."""
-    return pipelines.read_ingested(spark, _ingest(spark, tables_dir, "stream_ingest_txns"))
+    return flows.read_ingested(spark, _ingest(spark, tables_dir, "stream_ingest_txns"))
 
 
 def stream_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream card_txns and return the alerts opened for accepted fraud payments."""
-    return pipelines.read_stream_alerts(spark, _ingest(spark, tables_dir, "stream_fraud_alerts"))
+    return flows.read_stream_alerts(spark, _ingest(spark, tables_dir, "stream_fraud_alerts"))
 
 
 def stream_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = load_tables(spark, tables_dir)
     out = new_output_dir(spark, "stream_monthly_summary")
-    pipelines.start_monthly_summary(_txn_stream(spark, tables_dir), db.merchants, out)
-    return pipelines.read_monthly_summary(spark, out)
+    flows.start_monthly_summary(_txn_stream(spark, tables_dir), db.merchants, out)
+    return flows.read_monthly_summary(spark, out)
 
 
 def stream_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = load_tables(spark, tables_dir)
     out = new_output_dir(spark, "stream_kpis")
-    pipelines.start_kpis(_txn_stream(spark, tables_dir), out)
-    return pipelines.read_kpis(spark, out, db.fraud_alerts)
+    flows.start_kpis(_txn_stream(spark, tables_dir), out)
+    return flows.read_kpis(spark, out, db.fraud_alerts)
 
 
 def stream_alert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = load_tables(spark, tables_dir)
     out = new_output_dir(spark, "stream_alert_reviews")
-    decisions = pipelines.table_stream(spark, tables_dir, S.ALERT_REVIEWS, file_glob=f"{S.ALERT_REVIEWS}.parquet")
-    pipelines.start_review_stream(decisions, db.fraud_alerts, out)
-    return pipelines.read_review_outcomes(spark, out)
+    decisions = flows.table_stream(spark, tables_dir, S.ALERT_REVIEWS, file_glob=f"{S.ALERT_REVIEWS}.parquet")
+    flows.start_review_stream(decisions, db.fraud_alerts, out)
+    return flows.read_review_outcomes(spark, out)

@@ -166,16 +166,28 @@ def alert_state(alerts: DataFrame, applied: DataFrame, now: dt.datetime) -> Data
                     "created_at")
 
 
+def latest_recorded_time(db: Tables) -> dt.datetime:
+    """The newest alert or decision time in the tables: a reproducible 'now' for reviews."""
+    a = db.fraud_alerts.select(F.greatest("created_at", "reviewed_at").alias("t"))
+    r = db.alert_reviews.select(F.col("decided_at").alias("t"))
+    value = a.unionByName(r).agg(F.max("t")).first()[0]
+    return value or dt.datetime(1970, 1, 1)
+
+
 def alert_state_after_reviews(db: Tables, now: dt.datetime) -> DataFrame:
     outcomes = review_outcomes(db.fraud_alerts, db.alert_reviews)
     return alert_state(db.fraud_alerts, applied_reviews(outcomes), now)
 
 
+ALERT_STATE_AFTER_REVIEWS_NOW_SQL = """(SELECT max(t) FROM (
+    SELECT greatest(created_at, reviewed_at) AS t FROM fraud_alerts UNION ALL SELECT decided_at FROM alert_reviews))"""
+
+
 def alert_state_after_reviews_sql(now: str) -> str:
     return _review_outcomes_sql("r.reviewer") + f"""
 SELECT a.alert_id, a.transaction_id, coalesce(o.decision, a.alert_status) AS alert_status,
        CASE WHEN o.seq IS NOT NULL THEN o.reviewer ELSE a.reviewed_by END AS reviewed_by,
-       CASE WHEN o.seq IS NOT NULL THEN coalesce(r.decided_at, TIMESTAMP '{now}') ELSE a.reviewed_at END
+       CASE WHEN o.seq IS NOT NULL THEN coalesce(r.decided_at, {now}) ELSE a.reviewed_at END
          AS reviewed_at,
        a.created_at
 FROM fraud_alerts a LEFT JOIN (SELECT * FROM o WHERE outcome = 'APPLIED') o ON o.alert_id = a.alert_id
@@ -218,3 +230,6 @@ UNION ALL SELECT transaction_id, 'alert_on_legit', CAST(n AS BIGINT) FROM j WHER
 UNION ALL SELECT transaction_id, 'multiple_alerts', CAST(n AS BIGINT) FROM j WHERE n >= 2
 UNION ALL SELECT transaction_id, 'alert_without_txn', CAST(n AS BIGINT) FROM j WHERE NOT paid
 """
+
+
+ALERT_STATE_AFTER_REVIEWS_SQL = alert_state_after_reviews_sql(ALERT_STATE_AFTER_REVIEWS_NOW_SQL)

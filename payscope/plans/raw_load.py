@@ -159,3 +159,28 @@ def load_raw_exports(spark: SparkSession, txns_path: str, lookup: DataFrame, out
     if dry_run:
         return load_report(p)
     return write_load(spark, p, out_dir)
+
+
+def _load_report_sql() -> str:
+    built = ingest.BUILD_TRANSACTIONS_SQL
+    quarantined = ingest.QUARANTINE_INVALID_TXNS_SQL
+    return f"""
+WITH b AS ({built}),
+q AS ({quarantined}),
+k AS (SELECT * FROM b WHERE transaction_id NOT IN (SELECT transaction_id FROM q)),
+n AS (SELECT (SELECT count(*) FROM k) AS kept, (SELECT count_if(is_fraud) FROM k) AS fraud)
+SELECT 'merchant_category' AS metric, CAST(count(*) AS DECIMAL(20,2)) AS value
+  FROM ({ingest.BUILD_MERCHANT_CATEGORIES_SQL})
+UNION ALL SELECT 'customer', CAST(count(*) AS DECIMAL(20,2)) FROM ({ingest.CLEAN_RAW_USERS_SQL})
+UNION ALL SELECT 'card', CAST(count(*) AS DECIMAL(20,2)) FROM ({ingest.CLEAN_RAW_CARDS_SQL})
+UNION ALL SELECT 'merchant', CAST(count(*) AS DECIMAL(20,2)) FROM ({ingest.BUILD_MERCHANTS_FROM_TXNS_SQL})
+UNION ALL SELECT 'transaction', CAST(kept AS DECIMAL(20,2)) FROM n
+UNION ALL SELECT 'fraud_alert', CAST(fraud AS DECIMAL(20,2)) FROM n
+UNION ALL SELECT 'dropped', CAST(count(*) AS DECIMAL(20,2)) FROM q
+UNION ALL SELECT 'fraud_rate_pct', CAST(CASE WHEN kept = 0 THEN 0
+                                        ELSE ((2 * 10000 * fraud + kept) // (2 * kept))::DECIMAL(38,0) * 0.01 END
+                                   AS DECIMAL(20,2)) FROM n
+"""
+
+
+LOAD_REPORT_SQL = _load_report_sql()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from payscope import schema as S
 from payscope.operators import alerts, dashboard, reports
 from payscope.sources.tables import load_tables
-from payscope.streaming import pipelines
+from payscope.streaming import flows
 from tests.oracle import normalise
 
 
@@ -35,7 +35,7 @@ def _release(held: list[str], folder: str, table: str, start: int, stop: int):
 
 
 def _stream(spark, folder, table):
-    return pipelines.table_stream(spark, folder, table, max_files=1, file_glob=f"{table}_*.parquet")
+    return flows.table_stream(spark, folder, table, max_files=1, file_glob=f"{table}_*.parquet")
 
 
 @pytest.fixture()
@@ -50,7 +50,7 @@ def arriving(tmp_path, odd):
 
 def _expected_accepted(db):
     pay = db.card_txns.dropDuplicates(["transaction_id"])
-    checked = pipelines.validate_payments(pay, db.cards, db.merchants)
+    checked = flows.validate_payments(pay, db.cards, db.merchants)
     return checked.where(F.size("reasons") == 0).drop("reasons")
 
 
@@ -59,13 +59,13 @@ def test_ingest_and_alerts_survive_batches_and_restart(spark, odd, arriving, tmp
     db = load_tables(spark, odd)
     out = str(tmp_path / "out")
     _release(held, src, "card_txns", 0, 2)
-    pipelines.start_payment_ingest(_stream(spark, src, "card_txns"), db.cards, db.merchants, db.fraud_alerts, out)
+    flows.start_payment_ingest(_stream(spark, src, "card_txns"), db.cards, db.merchants, db.fraud_alerts, out)
     _release(held, src, "card_txns", 2, 3)
-    pipelines.start_payment_ingest(_stream(spark, src, "card_txns"), db.cards, db.merchants, db.fraud_alerts, out)
-    got = pipelines.read_ingested(spark, out)
+    flows.start_payment_ingest(_stream(spark, src, "card_txns"), db.cards, db.merchants, db.fraud_alerts, out)
+    got = flows.read_ingested(spark, out)
     assert normalise(got.collect()) == normalise(_expected_accepted(db).collect())
     assert got.select("transaction_id").distinct().count() == got.count()
-    opened = pipelines.read_stream_alerts(spark, out)
+    opened = flows.read_stream_alerts(spark, out)
     want = (_expected_accepted(db).where("is_fraud")
             .join(db.fraud_alerts.select("transaction_id"), "transaction_id", "left_anti"))
     assert sorted(r.transaction_id for r in opened.collect()) == sorted(r.transaction_id for r in want.collect())
@@ -80,14 +80,14 @@ def test_summary_and_kpis_equal_batch(spark, odd, arriving, tmp_path):
     db = load_tables(spark, odd)
     out = str(tmp_path / "out")
     _release(held, src, "card_txns", 0, 1)
-    pipelines.start_monthly_summary(_stream(spark, src, "card_txns"), db.merchants, out)
-    pipelines.start_kpis(_stream(spark, src, "card_txns"), out)
+    flows.start_monthly_summary(_stream(spark, src, "card_txns"), db.merchants, out)
+    flows.start_kpis(_stream(spark, src, "card_txns"), out)
     _release(held, src, "card_txns", 1, 3)
-    pipelines.start_monthly_summary(_stream(spark, src, "card_txns"), db.merchants, out)
-    pipelines.start_kpis(_stream(spark, src, "card_txns"), out)
-    summary = pipelines.read_monthly_summary(spark, out)
+    flows.start_monthly_summary(_stream(spark, src, "card_txns"), db.merchants, out)
+    flows.start_kpis(_stream(spark, src, "card_txns"), out)
+    summary = flows.read_monthly_summary(spark, out)
     assert normalise(summary.collect()) == normalise(reports.monthly_fraud_summary(db).collect())
-    kpis = pipelines.read_kpis(spark, out, db.fraud_alerts)
+    kpis = flows.read_kpis(spark, out, db.fraud_alerts)
     assert normalise(kpis.collect()) == normalise(dashboard.dashboard_kpis(db).collect())
 
 
@@ -96,10 +96,10 @@ def test_review_stream_equals_batch(spark, odd, arriving, tmp_path):
     db = load_tables(spark, odd)
     out = str(tmp_path / "out")
     _release(held, src, "alert_reviews", 0, 2)
-    pipelines.start_review_stream(_stream(spark, src, "alert_reviews"), db.fraud_alerts, out)
+    flows.start_review_stream(_stream(spark, src, "alert_reviews"), db.fraud_alerts, out)
     _release(held, src, "alert_reviews", 2, 3)
-    pipelines.start_review_stream(_stream(spark, src, "alert_reviews"), db.fraud_alerts, out)
-    got = pipelines.read_review_outcomes(spark, out)
+    flows.start_review_stream(_stream(spark, src, "alert_reviews"), db.fraud_alerts, out)
+    got = flows.read_review_outcomes(spark, out)
     want = alerts.review_outcomes(db.fraud_alerts, db.alert_reviews).select("seq", "alert_id", "outcome")
     assert normalise(got.collect()) == normalise(want.collect())
     applied = spark.read.parquet(os.path.join(out, "review_log"))
@@ -108,4 +108,4 @@ def test_review_stream_equals_batch(spark, odd, arriving, tmp_path):
 
 def test_ingest_statement_matches_batch_rule(spark, odd):
     from tests.oracle import assert_same
-    assert_same(_expected_accepted(load_tables(spark, odd)), odd, pipelines.STREAM_INGEST_TXNS_SQL)
+    assert_same(_expected_accepted(load_tables(spark, odd)), odd, flows.STREAM_INGEST_TXNS_SQL)
