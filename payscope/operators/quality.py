@@ -348,3 +348,42 @@ FROM s, f
 
 
 RECONCILE_MONTHLY_SUMMARY_SQL = _reconcile_monthly_summary_sql()
+
+
+# Defaults for columns a writer may omit (an explicit NULL is never replaced).
+def column_defaults(table: str, now) -> dict:
+    """Defaults of the columns of ``table`` that may be left out of an insert."""
+    from payscope.functions.arith import ntz
+
+    defaults = {
+        S.CARDS: {"has_chip": F.lit(True)},
+        S.CARD_TXNS: {"is_fraud": F.lit(False), "error_flag": F.lit(False)},
+        S.FRAUD_ALERTS: {"alert_status": F.lit("OPEN"), "created_at": ntz(now)},
+    }
+    return defaults.get(table, {})
+
+
+def fill_defaults(df: DataFrame, table: str, now) -> DataFrame:
+    """Shape rows for ``table``: omitted columns get their default, or NULL when nullable.
+
+    Raises when a NOT NULL column without a default is omitted, so such a batch
+    is refused before anything is written.  Columns are cast to the table's
+    types; a value that does not fit its decimal type becomes NULL and is then
+    reported by the NOT NULL or range rules.
+    """
+    schema = S.SCHEMAS[table]
+    defaults = column_defaults(table, now)
+    required = set(NOT_NULL.get(table, ()))
+    missing = [f.name for f in schema.fields
+               if f.name not in df.columns and f.name in required and f.name not in defaults]
+    if missing:
+        raise ValueError(f"{table} rows lack required columns: {', '.join(missing)}")
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        elif f.name in defaults:
+            cols.append(defaults[f.name].cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)

@@ -11,7 +11,7 @@ from payscope import schema as S
 from payscope.functions.arith import month_start, ntz
 from payscope.functions.ordinal import rank_in_order
 from payscope.operators.alerts import ALERT_COLUMNS, max_alert_id, new_alert_rows, number_alerts
-from payscope.operators.quality import NOT_NULL
+from payscope.operators.quality import NOT_NULL, fill_defaults
 from payscope.operators.reports import payments
 from payscope.plans.storage import refresh_monthly_summary
 from payscope.sources import sinks
@@ -57,6 +57,7 @@ def append_transaction_batch(db: Tables, stored: DataFrame, batch: DataFrame, st
     (transaction_id, status, alert_id).
     """
     spark = db.spark
+    batch = fill_defaults(batch, S.CARD_TXNS, dt.datetime.now())
     checked_path = f"{store}/_batch_status"
     sinks.write_table(batch_status(stored, batch, db.cards, db.merchants), checked_path)
     checked = spark.read.parquet(checked_path)

@@ -93,3 +93,41 @@ def test_load_typed_tables_writes_only_clean_rows(spark, odd, tmp_path):
     uniq = quality.check_unique_keys(loaded.replace(
         alert_reviews=loaded.spark.createDataFrame([], S.SCHEMAS[S.ALERT_REVIEWS])))
     assert uniq.count() == 0
+
+
+def test_fill_defaults_and_model_writer(spark, tmp_path):
+    import datetime as d
+
+    from payscope.operators.quality import fill_defaults
+    from payscope.sources.sinks import write_model_table
+    rows = spark.createDataFrame([(1, 10, 100, d.datetime(2024, 1, 1), D("5.00"))],
+                                 "transaction_id long, card_id long, merchant_id long, "
+                                 "txn_timestamp timestamp_ntz, amount decimal(12,2)")
+    filled = fill_defaults(rows, S.CARD_TXNS, d.datetime(2024, 2, 1)).first()
+    assert filled.is_fraud is False and filled.error_flag is False and filled.use_chip is None
+    with pytest.raises(ValueError, match="amount"):
+        fill_defaults(rows.drop("amount"), S.CARD_TXNS, d.datetime(2024, 2, 1))
+    alert = fill_defaults(spark.createDataFrame([(1, 5)], "alert_id long, transaction_id long"),
+                          S.FRAUD_ALERTS, d.datetime(2024, 2, 1)).first()
+    assert alert.alert_status == "OPEN" and alert.created_at == d.datetime(2024, 2, 1)
+    merchants = spark.createDataFrame([(1, "Shop", "", "NY", "", 5411, "extra")],
+                                      "merchant_id long, merchant_name string, merchant_city string, "
+                                      "merchant_state string, zip string, mcc long, other string")
+    back = write_model_table(merchants, S.MERCHANTS, str(tmp_path / "m")).first()
+    assert back.merchant_city is None and back.zip is None and "other" not in back.asDict()
+    with pytest.raises(ValueError):
+        write_model_table(merchants.drop("mcc"), S.MERCHANTS, str(tmp_path / "m2"))
+
+
+def test_clean_table_rules(spark):
+    from pyspark.sql import types as T
+
+    from payscope.operators.ingest import clean_table
+    # Made-up export rows.
+    raw = spark.createDataFrame([("$1,200.50", " 53.0 ", "yes", "nan", "")], "a string, b string, c string, "
+                                "d string, e string")
+    spec = [("m", "a", "money", T.DecimalType(14, 2)), ("i", "b", "integer", T.IntegerType()),
+            ("y", "c", "yes_no", T.BooleanType()), ("n", "d", "non_empty", T.BooleanType()),
+            ("t", "e", "text", T.StringType())]
+    r = clean_table(raw, spec).first()
+    assert (str(r.m), r.i, r.y, r.n, r.t) == ("1200.50", 53, True, False, None)
