@@ -82,16 +82,26 @@ def failed_rules(rules: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(True)), F.lit(name)) for name, ok in rules]))
 
 
-def _row_violations(db: Tables, rules_of) -> DataFrame:
+def _row_violations(db: Tables, families: list[tuple[str, object]]) -> DataFrame:
+    """(check_name, table_name, rule, row_key) for every failed row rule, one scan per table.
+
+    ``families`` pairs a check name with a function giving a table's rules;
+    all families of a table are evaluated in the same projection.
+    """
     parts = []
     for table in CHECKED_TABLES:
-        rules = rules_of(table)
-        if not rules:
+        tagged = []
+        for check, rules_of in families:
+            tagged += [(f"{check}\u0000{name}", ok) for name, ok in rules_of(table)]
+        if not tagged:
             continue
         key = S.PRIMARY_KEYS[table]
-        parts.append(db.table(table).select(
-            F.lit(table).alias("table_name"), F.explode(failed_rules(rules)).alias("rule"),
-            F.col(key).cast("string").alias("row_key")))
+        exploded = db.table(table).select(
+            F.explode(failed_rules(tagged)).alias("_tag"), F.col(key).cast("string").alias("row_key"))
+        parts.append(exploded.select(
+            F.split_part(F.col("_tag"), F.lit("\u0000"), F.lit(1)).alias("check_name"),
+            F.lit(table).alias("table_name"),
+            F.split_part(F.col("_tag"), F.lit("\u0000"), F.lit(2)).alias("rule"), "row_key"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -100,12 +110,12 @@ def _row_violations(db: Tables, rules_of) -> DataFrame:
 
 def check_required_columns(db: Tables) -> DataFrame:
     """Rows breaking a NOT NULL or fixed-width rule: (table_name, rule, row_key)."""
-    return _row_violations(db, required_rules)
+    return _row_violations(db, [("check_required_columns", required_rules)]).drop("check_name")
 
 
 def check_domain_rules(db: Tables) -> DataFrame:
     """Rows breaking one of the thirteen value rules: (table_name, rule, row_key)."""
-    return _row_violations(db, domain_rules)
+    return _row_violations(db, [("check_domain_rules", domain_rules)]).drop("check_name")
 
 
 UNIQUE_KEYS = (
@@ -174,9 +184,8 @@ _CHILD_OF_RELATION = {r[0]: r[1] for r in S.RELATIONS}
 
 def data_quality_report(db: Tables) -> DataFrame:
     """Violation counts per (check_name, table_name, rule) over all checks."""
-    req = check_required_columns(db).select(F.lit("check_required_columns").alias("check_name"),
-                                            "table_name", "rule")
-    dom = check_domain_rules(db).select(F.lit("check_domain_rules").alias("check_name"), "table_name", "rule")
+    rows = _row_violations(db, [("check_required_columns", required_rules),
+                                ("check_domain_rules", domain_rules)]).select("check_name", "table_name", "rule")
     uniq = check_unique_keys(db).select(F.lit("check_unique_keys").alias("check_name"), "table_name",
                                         F.col("key_name").alias("rule"))
     child = F.create_map(*[x for rel, tbl in _CHILD_OF_RELATION.items() for x in (F.lit(rel), F.lit(tbl))])
@@ -185,7 +194,7 @@ def data_quality_report(db: Tables) -> DataFrame:
                                        F.col("relation").alias("rule"))
     rec = reconcile_alerts(db).select(F.lit("reconcile_alerts").alias("check_name"),
                                       F.lit(S.CARD_TXNS).alias("table_name"), F.col("problem").alias("rule"))
-    return (req.unionByName(dom).unionByName(uniq).unionByName(refs).unionByName(rec)
+    return (rows.unionByName(uniq).unionByName(refs).unionByName(rec)
             .groupBy("check_name", "table_name", "rule").agg(F.count(F.lit(1)).alias("violations")))
 
 

@@ -9,8 +9,9 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings every job here is written for: adaptive execution (runtime join
-# re-planning, partition coalescing, skew-join splitting), UTC session time so
-# zone-free timestamps never shift, and no web UI.
+# re-planning, partition coalescing, skew-join splitting), UTC session time,
+# dynamic partition overwrite for month refreshes, disk-backed streaming state,
+# and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming replay removal keeps one key per transaction id; RocksDB keeps that
+    # state on executor disk instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
