@@ -206,12 +206,9 @@ def validate_rows(table: str, df: DataFrame, parents: dict[str, DataFrame] | Non
     ``missing_parent:<relation>`` when a foreign key has no row among
     ``parents`` (the parent rows already accepted).  Rows with no reason pass.
     """
-    key = S.PRIMARY_KEYS[table]
-    rows = df.select(*S.SCHEMAS[table].fieldNames())
-    if table == S.CARD_TXNS:
-        # One shuffle on the key serves both the identical-row removal and the key check.
-        rows = rows.repartition(key)
-    rows = rows.distinct()
+    # Identical rows are removed with partial aggregation, so even a row copied
+    # millions of times reaches the shuffle only once per input partition.
+    rows = df.select(*S.SCHEMAS[table].fieldNames()).distinct()
     reasons = [failed_rules(required_rules(table) + domain_rules(table))]
     for tbl, cols in UNIQUE_KEYS:
         if tbl != table:
