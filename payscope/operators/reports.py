@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from payscope.functions.arith import (cents, mean_money, month_start, ratio_pct,
                                       round_ratio, sql_mean_money, sql_pct, sql_round_ratio)
-from payscope.functions.ordinal import rank_in_order
+from payscope.functions.ordinal import first_in_order
 from payscope.sources.tables import Tables, distinct_payments
 
 DEC22 = T.DecimalType(22, 2)
@@ -300,7 +300,8 @@ def top_spend_to_income(db: Tables, fraction: int = 10) -> DataFrame:
 
     NULL ratios (no purchases, or zero income) sort first, ties go to the
     lower customer_id, and ceil(n / fraction) of the n candidates are kept.
-    The global order is computed by a parallel range sort, not one task.
+    A first tenth beyond 100,000 customers is taken from global positions
+    computed by a parallel range sort, never by one task.
     """
     pay = payments(db, "card_id", "amount")
     per_card = (pay.groupBy("card_id")
@@ -314,12 +315,8 @@ def top_spend_to_income(db: Tables, fraction: int = 10) -> DataFrame:
     cand = cand.withColumn("_ratio", ratio)
     n = cand.count()
     keep = -(-n // fraction)
-    if keep == 0:
-        ranked = cand.withColumn("_pos", F.lit(None).cast("long")).limit(0)
-    else:
-        ranked = rank_in_order(cand, [F.col("_ratio").desc_nulls_first(), F.col("customer_id").asc()],
-                               name="_pos")
-    return (ranked.where(F.col("_pos") <= keep)
+    order = [F.col("_ratio").desc_nulls_first(), F.col("customer_id").asc()]
+    return (first_in_order(cand, order, keep)
             .select("customer_id", "city", "state", "yearly_income", "total_spend",
                     round_ratio(cents("total_spend"), cents("yearly_income"), 4, 20).alias("spend_income_ratio"),
                     F.lit(1).cast("int").alias("decile")))

@@ -25,3 +25,20 @@ def test_report_matches_sql_sf001(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_odd(spark, odd, job, sql):
     assert_same(job(load_tables(spark, odd)), odd, sql)
+
+
+def test_parallel_ranking_equals_window(spark, monkeypatch):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from payscope.functions import ordinal
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"))
+    order = [F.col("g").desc(), F.col("k").asc()]
+    want = [tuple(r) for r in df.withColumn("p", F.row_number().over(Window.orderBy(*order))).orderBy("p").collect()]
+    got = [tuple(r) for r in ordinal.rank_in_order(df, order, "p").orderBy("p").collect()]
+    assert got == want
+    monkeypatch.setattr(ordinal, "SMALL_RANK_ROWS", 10)
+    big = ordinal.first_in_order(df, order, 100).collect()
+    assert [tuple(r) for r in big] == [w[:2] for w in want[:100]]
+    numbered = ordinal.number_in_order(df, order, "p", start=11).orderBy("p").collect()
+    assert [r.p for r in numbered][:3] == [11, 12, 13]
