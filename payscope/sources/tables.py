@@ -48,12 +48,14 @@ class Tables:
     def snapshot(self) -> "Tables":
         """Bind every table now: each DataFrame keeps the file listing it was created with,
         so every job run on the returned bundle reads the same version of the tables."""
+        import os
+
         for name in ("merchant_categories", "merchants", "cardholders", "cards", "card_txns",
                      "fraud_alerts", "alert_reviews"):
-            try:
+            supplied = name in self._frames
+            local = self.folder is not None and "://" not in self.folder
+            if supplied or not local or os.path.exists(f"{self.folder}/{name}.parquet"):
                 self.table(name)
-            except Exception:
-                pass
         return self
 
 
