@@ -109,3 +109,27 @@ def test_review_stream_equals_batch(spark, odd, arriving, tmp_path):
 def test_ingest_statement_matches_batch_rule(spark, odd):
     from tests.oracle import assert_same
     assert_same(_expected_accepted(load_tables(spark, odd)), odd, flows.STREAM_INGEST_TXNS_SQL)
+
+
+def test_replayed_batch_adds_no_duplicates(spark, odd, arriving, tmp_path):
+    src, held, _ = arriving
+    db = load_tables(spark, odd)
+    out = str(tmp_path / "out")
+    _release(held, src, "card_txns", 0, 3)
+    run = flows.start_payment_ingest
+    run(_stream(spark, src, "card_txns"), db.cards, db.merchants, db.fraud_alerts, out)
+    before = normalise(flows.read_ingested(spark, out).collect())
+    alerts_before = flows.read_stream_alerts(spark, out).count()
+    # Forget that the last batch committed, as after a crash between the sink write and the commit.
+    commits = os.path.join(out, "_checkpoints", "payment_ingest", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    batch_dir = os.path.join(out, "card_txns", f"batch_id={last}")
+    files_before = set(os.listdir(batch_dir))
+    run(_stream(spark, src, "card_txns"), db.cards, db.merchants, db.fraud_alerts, out)
+    assert set(os.listdir(batch_dir)) != files_before  # the batch ran again and replaced its output
+    assert normalise(flows.read_ingested(spark, out).collect()) == before
+    assert flows.read_stream_alerts(spark, out).count() == alerts_before
