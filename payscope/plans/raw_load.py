@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from payscope import schema as S
 from payscope.functions.arith import ratio_pct
-from payscope.functions.ordinal import dense_number
 from payscope.operators import ingest
 from payscope.operators.alerts import new_alert_rows
 from payscope.plans.load import load_validated
-from payscope.sources.raw import LINE, read_raw, stage_raw
+from payscope.sources.raw import read_raw, stage_raw
 
 # Names of the written tables as the load reports them.
 REPORT_NAMES = {
@@ -85,15 +84,8 @@ def prepare(raw_txns: DataFrame, lookup: DataFrame, raw_users: DataFrame | None
         customers = ingest.infer_customers_from_cards(raw_cards)
     else:
         customers = ingest.id_only_customers(cards.select("customer_id").distinct())
-    firsts = (ingest.merchant_keys(raw_txns).groupBy(*ingest._KEY_COLS).agg(F.min(LINE).alias("_first")))
-    keys = dense_number(firsts, "_first", "merchant_id").drop("_first")
-    name = F.col("_k_merchant_name")
-    merchants = keys.select(
-        F.col("merchant_id").cast("long"),
-        F.when(name == "", F.lit("Unknown Merchant")).otherwise(name).alias("merchant_name"),
-        F.nullif(F.col("_k_merchant_city"), F.lit("")).alias("merchant_city"),
-        F.nullif(F.col("_k_merchant_state"), F.lit("")).alias("merchant_state"),
-        F.nullif(F.col("_k_zip"), F.lit("")).alias("zip"), F.col("_k_mcc").alias("mcc"))
+    keys = ingest.merchant_key_table(raw_txns)
+    merchants = ingest.merchants_from_keys(keys)
     built = ingest.with_quarantine(ingest.build_transactions(raw_txns, cards, keys))
     kept = built.where(F.size("reasons") == 0).drop("reasons")
     categories = ingest.build_merchant_categories(raw_txns, lookup)

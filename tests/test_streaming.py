@@ -4,7 +4,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from payscope import schema as S
 from payscope.operators import alerts, dashboard, reports
 from payscope.sources.tables import load_tables
 from payscope.streaming import flows
