@@ -74,3 +74,17 @@ def test_bernoulli_sample_is_partition_independent(spark, sf001):
     assert a == b and len(a) == 1000
     small = raw.sample_bernoulli(txns, n=200_000, seed=7)
     assert small.count() == txns.count()
+
+
+def test_bernoulli_sample_spreads_over_the_file(spark, sf01):
+    txns = _raw(spark, sf01, "raw_txns")
+    total = txns.count()
+    got = [r.line_no for r in raw.sample_bernoulli(txns, n=2000, seed=42).collect()]
+    assert len(got) == 2000 and len(set(got)) == 2000
+    tenths = [0] * 10
+    for line in got:
+        tenths[line * 10 // total] += 1
+    # Each tenth of the file holds about 200 sampled lines; a uniform draw stays well inside 120..280.
+    assert all(120 <= c <= 280 for c in tenths), tenths
+    other = {r.line_no for r in raw.sample_bernoulli(txns, n=2000, seed=43).collect()}
+    assert other != set(got)
