@@ -28,7 +28,11 @@ class Tables:
         if name not in self._frames:
             if self.folder is None:
                 raise KeyError(f"table {name!r} was not supplied")
-            self._frames[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            reader = self.spark.read
+            if name in S.SCHEMAS:
+                # The model's own schema: no footer-reading job to infer it.
+                reader = reader.schema(S.SCHEMAS[name])
+            self._frames[name] = reader.parquet(f"{self.folder}/{name}.parquet")
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
