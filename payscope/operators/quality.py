@@ -182,8 +182,25 @@ def check_references(db: Tables) -> DataFrame:
 _CHILD_OF_RELATION = {r[0]: r[1] for r in S.RELATIONS}
 
 
-def data_quality_report(db: Tables) -> DataFrame:
-    """Violation counts per (check_name, table_name, rule) over all checks."""
+def write_quarantine(db: Tables, out_dir: str) -> None:
+    """Write each table's failing rows, with every reason, to ``<out_dir>/<table>``.
+
+    Reasons are those of ``validate_rows`` against the parent tables as they
+    are (identical repeated rows appear once).
+    """
+    for table in CHECKED_TABLES:
+        parents = {parent: db.table(parent) for _, child, _, parent, _ in S.RELATIONS if child == table}
+        failing = validate_rows(table, db.table(table), parents).where(F.size("reasons") > 0)
+        failing.write.parquet(f"{out_dir}/{table}")
+
+
+def data_quality_report(db: Tables, quarantine_dir: str | None = None) -> DataFrame:
+    """Violation counts per (check_name, table_name, rule) over all checks.
+
+    With ``quarantine_dir``, the failing rows of each table are also written there.
+    """
+    if quarantine_dir:
+        write_quarantine(db, quarantine_dir)
     rows = _row_violations(db, [("check_required_columns", required_rules),
                                 ("check_domain_rules", domain_rules)]).select("check_name", "table_name", "rule")
     uniq = check_unique_keys(db).select(F.lit("check_unique_keys").alias("check_name"), "table_name",

@@ -131,3 +131,15 @@ def test_clean_table_rules(spark):
             ("t", "e", "text", T.StringType())]
     r = clean_table(raw, spec).first()
     assert (str(r.m), r.i, r.y, r.n, r.t) == ("1200.50", 53, True, False, None)
+
+
+def test_quality_report_quarantine(spark, tmp_path):
+    db = _tiny(spark)
+    out = str(tmp_path / "quarantine")
+    report = {(r.check_name, r.table_name, r.rule): r.violations
+              for r in quality.data_quality_report(db, quarantine_dir=out).collect()}
+    assert report[("check_domain_rules", "cards", "card_type_enum")] == 1
+    cards = {r.card_id: sorted(r.reasons) for r in spark.read.parquet(f"{out}/cards").collect()}
+    assert cards[12] == ["missing_parent:card.customer_id"]
+    txns = spark.read.parquet(f"{out}/card_txns").collect()
+    assert {r.transaction_id for r in txns} == {1000, 1001}
