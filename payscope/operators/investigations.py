@@ -70,9 +70,21 @@ ORDER BY txn_timestamp DESC, transaction_id LIMIT 100
 """
 
 
+def since_filter(txns: DataFrame, since: dt.datetime) -> F.Column:
+    """``txn_timestamp >= since``, plus a month predicate when payments are stored by month.
+
+    A time filter cannot prune a derived month partition column, so on the
+    by-month store the month predicate is added to read only later months.
+    """
+    cond = F.col("txn_timestamp") >= ntz(since)
+    if "month" in txns.columns:
+        cond = cond & (F.col("month") >= F.lit(dt.date(since.year, since.month, 1)))
+    return cond
+
+
 def recent_fraud(db: Tables, since: dt.datetime, n: int = 100) -> DataFrame:
     """Newest distinct fraud payments at or after ``since`` with card owner and merchant."""
-    txns = (db.card_txns.where(F.col("is_fraud") & (F.col("txn_timestamp") >= ntz(since)))
+    txns = (db.card_txns.where(F.col("is_fraud") & since_filter(db.card_txns, since))
             .select("transaction_id", "card_id", "merchant_id", "txn_timestamp", "amount"))
     merchants = db.merchants.select("merchant_id", "merchant_name", "merchant_state")
     cards = db.cards.select("card_id", "customer_id")
@@ -96,8 +108,7 @@ def monthly_state_report(db: Tables, since: dt.datetime) -> DataFrame:
 
     The first month may be partial.  The time filter is pushed to the scan.
     """
-    where = F.col("txn_timestamp") >= ntz(since)
-    return monthly_state_totals(db, where=where)
+    return monthly_state_totals(db, where=since_filter(db.card_txns, since))
 
 
 MONTHLY_STATE_REPORT_SQL = f"""
