@@ -195,6 +195,30 @@ FROM fraud_alerts a LEFT JOIN (SELECT * FROM o WHERE outcome = 'APPLIED') o ON o
 """
 
 
+def reconcile_frame(paid: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per transaction id of the payments or the alerts: ``_paid``, is_fraud, alert_count.
+
+    ``paid`` has one row per transaction id with its is_fraud label.
+    """
+    counts = alerts.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("alert_count"))
+    return (paid.withColumn("_paid", F.lit(True))
+            .join(counts, "transaction_id", "full_outer")
+            .withColumn("_paid", F.coalesce(F.col("_paid"), F.lit(False)))
+            .withColumn("alert_count", F.coalesce(F.col("alert_count"), F.lit(0)).cast("long")))
+
+
+def reconcile_problems() -> Column:
+    """The problems of one ``reconcile_frame`` row, as an array of names."""
+    fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
+    legit = F.coalesce(~F.col("is_fraud"), F.lit(False))
+    paid = F.col("_paid")
+    return F.array_compact(F.array(
+        F.when(paid & fraud & (F.col("alert_count") == 0), F.lit("fraud_without_alert")),
+        F.when(paid & legit & (F.col("alert_count") >= 1), F.lit("alert_on_legit")),
+        F.when(F.col("alert_count") >= 2, F.lit("multiple_alerts")),
+        F.when(~paid, F.lit("alert_without_txn"))))
+
+
 def reconcile_alerts(db: Tables) -> DataFrame:
     """Problems between fraud labels and alerts, one row per transaction and problem.
 
@@ -203,19 +227,8 @@ def reconcile_alerts(db: Tables) -> DataFrame:
     the outer join with per-transaction alert counts reuses that partitioning.
     """
     pay = distinct_payments(db.card_txns.select("transaction_id", "is_fraud"))
-    counts = db.fraud_alerts.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("alert_count"))
-    j = (pay.withColumn("_paid", F.lit(True))
-         .join(counts, "transaction_id", "full_outer")
-         .withColumn("alert_count", F.coalesce(F.col("alert_count"), F.lit(0)).cast("long")))
-    fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
-    legit = F.coalesce(~F.col("is_fraud"), F.lit(False))
-    problems = F.array_compact(F.array(
-        F.when(F.col("_paid").isNotNull() & fraud & (F.col("alert_count") == 0), F.lit("fraud_without_alert")),
-        F.when(F.col("_paid").isNotNull() & legit & (F.col("alert_count") >= 1), F.lit("alert_on_legit")),
-        F.when(F.col("alert_count") >= 2, F.lit("multiple_alerts")),
-        F.when(F.col("_paid").isNull(), F.lit("alert_without_txn"))))
-    return (j.where(fraud | (F.col("alert_count") > 0))
-            .select("transaction_id", F.explode(problems).alias("problem"), "alert_count"))
+    j = reconcile_frame(pay, db.fraud_alerts)
+    return j.select("transaction_id", F.explode(reconcile_problems()).alias("problem"), "alert_count")
 
 
 RECONCILE_ALERTS_SQL = """

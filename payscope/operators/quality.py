@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope import schema as S
-from payscope.operators.alerts import reconcile_alerts
 from payscope.sources.tables import Tables
 
 CHECKED_TABLES = (S.MERCHANT_CATEGORIES, S.CARDHOLDERS, S.CARDS, S.MERCHANTS, S.CARD_TXNS, S.FRAUD_ALERTS)
@@ -131,10 +130,27 @@ UNIQUE_KEYS = (
 )
 
 
-def check_unique_keys(db: Tables) -> DataFrame:
-    """Key values held by two or more rows: (table_name, key_name, key_value, occurrences)."""
+def payment_occurrences(db: Tables) -> DataFrame:
+    """Per non-NULL transaction_id: how many rows hold it, and its fraud label.
+
+    One aggregate serves both the key check of the fact table and the alert
+    reconciliation, so a quality run shuffles the fact table's ids once.
+    """
+    return (db.card_txns.where(F.col("transaction_id").isNotNull())
+            .groupBy("transaction_id")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.first("is_fraud").alias("is_fraud")))
+
+
+def check_unique_keys(db: Tables, skip_fact_key: bool = False) -> DataFrame:
+    """Key values held by two or more rows: (table_name, key_name, key_value, occurrences).
+
+    ``skip_fact_key`` leaves out card_txns.transaction_id, for callers that
+    check it from ``payment_occurrences``.
+    """
     parts = []
     for table, cols in UNIQUE_KEYS:
+        if skip_fact_key and (table, cols) == (S.CARD_TXNS, ("transaction_id",)):
+            continue
         df = db.table(table)
         present = F.lit(True)
         for c in cols:
@@ -203,15 +219,28 @@ def data_quality_report(db: Tables, quarantine_dir: str | None = None) -> DataFr
         write_quarantine(db, quarantine_dir)
     rows = _row_violations(db, [("check_required_columns", required_rules),
                                 ("check_domain_rules", domain_rules)]).select("check_name", "table_name", "rule")
-    uniq = check_unique_keys(db).select(F.lit("check_unique_keys").alias("check_name"), "table_name",
-                                        F.col("key_name").alias("rule"))
+    # The fact table's ids are aggregated once: the same rows yield both its
+    # duplicate-key results and the alert reconciliation problems.
+    from payscope.operators.alerts import reconcile_frame, reconcile_problems
+
+    facts = reconcile_frame(payment_occurrences(db), db.fraud_alerts)
+    tag = F.struct(F.lit("reconcile_alerts").alias("check_name"), F.lit(S.CARD_TXNS).alias("table_name"),
+                   F.col("_problem").alias("rule"))
+    reconcile_tags = F.transform(reconcile_problems(), lambda p: tag.withField("rule", p))
+    dup_tag = F.array_compact(F.array(F.when(
+        F.col("occurrences") >= 2,
+        F.struct(F.lit("check_unique_keys").alias("check_name"), F.lit(S.CARD_TXNS).alias("table_name"),
+                 F.lit("transaction_id").alias("rule")))))
+    fact_rows = (facts.withColumn("_problem", F.lit(None).cast("string"))
+                 .select(F.explode(F.concat(reconcile_tags, dup_tag)).alias("r"))
+                 .select("r.check_name", "r.table_name", "r.rule"))
+    uniq = check_unique_keys(db, skip_fact_key=True).select(
+        F.lit("check_unique_keys").alias("check_name"), "table_name", F.col("key_name").alias("rule"))
     child = F.create_map(*[x for rel, tbl in _CHILD_OF_RELATION.items() for x in (F.lit(rel), F.lit(tbl))])
     refs = check_references(db).select(F.lit("check_references").alias("check_name"),
                                        child[F.col("relation")].alias("table_name"),
                                        F.col("relation").alias("rule"))
-    rec = reconcile_alerts(db).select(F.lit("reconcile_alerts").alias("check_name"),
-                                      F.lit(S.CARD_TXNS).alias("table_name"), F.col("problem").alias("rule"))
-    return (rows.unionByName(uniq).unionByName(refs).unionByName(rec)
+    return (rows.unionByName(uniq).unionByName(refs).unionByName(fact_rows)
             .groupBy("check_name", "table_name", "rule").agg(F.count(F.lit(1)).alias("violations")))
 
 
