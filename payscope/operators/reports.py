@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from payscope.functions.arith import (cents, mean_money, month_start, ratio_pct,
                                       round_ratio, sql_mean_money, sql_pct, sql_round_ratio)
 from payscope.functions.ordinal import first_in_order
+from payscope.session import shared_root
 from payscope.sources.tables import Tables, distinct_payments
 
 DEC22 = T.DecimalType(22, 2)
@@ -312,7 +313,10 @@ def top_spend_to_income(db: Tables, fraction: int = 10) -> DataFrame:
                .select("customer_id", "city", "state", "yearly_income"))
     cand = per_customer.join(holders, "customer_id")
     ratio = F.when(F.col("yearly_income") != 0, F.col("total_spend") / F.col("yearly_income"))
-    cand = cand.withColumn("_ratio", ratio)
+    # Candidates are counted and then ranked: a reliable checkpoint (one row per
+    # customer, in the shared folder) keeps the facts from being aggregated twice.
+    shared_root(db.spark)
+    cand = cand.withColumn("_ratio", ratio).checkpoint(eager=True)
     n = cand.count()
     keep = -(-n // fraction)
     order = [F.col("_ratio").desc_nulls_first(), F.col("customer_id").asc()]

@@ -107,22 +107,24 @@ def scale_transactions(db: Tables, target: int) -> DataFrame:
     so no join and no single task is involved.
     """
     source = payments(db, *TXN_COLUMNS[1:])
-    stats = source.agg(F.count(F.lit(1)).alias("n"), F.max("transaction_id").alias("m")).first()
+    # The ranking is checkpointed, so the size and largest id are read from it
+    # rather than from a second de-duplication of the facts.
+    ranked = rank_in_order(source, [F.col("transaction_id").asc()], name="_rank")
+    stats = ranked.agg(F.count(F.lit(1)).alias("n"), F.max("transaction_id").alias("m")).first()
     current, max_id = int(stats["n"]), stats["m"]
     if current == 0:
         raise ValueError("cannot scale an empty payment table")
     if target <= current:
-        return source.select(*TXN_COLUMNS)
+        return ranked.select(*TXN_COLUMNS)
     needed = target - current
     copies = -(-needed // current)
-    ranked = rank_in_order(source, [F.col("transaction_id").asc()], name="_rank")
     grown = (ranked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
              .withColumn("_rn", (F.col("_copy") - 1) * F.lit(current) + F.col("_rank"))
              .where(F.col("_rn") <= needed))
     shifted = (F.col("txn_timestamp") + F.make_dt_interval(F.col("_rn") % 365, F.lit(0), F.col("_rn") % 1440))
     new_rows = grown.select((F.lit(max_id) + F.col("_rn")).cast("long").alias("transaction_id"),
                             *[shifted.alias(c) if c == "txn_timestamp" else F.col(c) for c in TXN_COLUMNS[1:]])
-    return source.select(*TXN_COLUMNS).unionByName(new_rows)
+    return ranked.select(*TXN_COLUMNS).unionByName(new_rows)
 
 
 def write_scaled(db: Tables, target: int, store: str) -> DataFrame:
