@@ -137,3 +137,25 @@ def test_suites_count_each_report(spark, sf001, tmp_path):
 ], ids=["nightly", "dashboard", "investigation"])
 def test_suites_match_sql(spark, odd, tmp_path, suite, sql):
     assert_same(suite(load_tables(spark, odd), str(tmp_path / "out")), odd, sql)
+
+
+def _scanned_rows(df) -> int:
+    """Rows the file scans of an executed query produced (after row-group skipping)."""
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    rows = 0
+    for i in range(leaves.size()):
+        node = leaves.apply(i)
+        if "Scan" in node.nodeName():
+            rows += node.metrics().apply("numOutputRows").value()
+    return rows
+
+
+def test_card_lookup_reads_a_small_part_of_the_clustered_store(spark, sf01, tmp_path):
+    path = str(tmp_path / "clustered")
+    stored = storage.write_clustered_by_card(load_tables(spark, sf01), path)
+    total = stored.count()
+    card = stored.groupBy("card_id").count().orderBy(F.desc("count")).first()["card_id"]
+    lookup = spark.read.parquet(f"{path}/card_txns.parquet").where(F.col("card_id") == card)
+    assert lookup.count() > 0
+    lookup.collect()
+    assert _scanned_rows(lookup) <= total // 4
