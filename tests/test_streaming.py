@@ -132,3 +132,12 @@ def test_replayed_batch_adds_no_duplicates(spark, odd, arriving, tmp_path):
     assert set(os.listdir(batch_dir)) != files_before  # the batch ran again and replaced its output
     assert normalise(flows.read_ingested(spark, out).collect()) == before
     assert flows.read_stream_alerts(spark, out).count() == alerts_before
+
+
+def test_readers_before_any_batch(spark, odd, tmp_path):
+    db = load_tables(spark, odd)
+    out = str(tmp_path / "nothing_yet")
+    assert flows.read_monthly_summary(spark, out).count() == 0
+    k = flows.read_kpis(spark, out, db.fraud_alerts).first()
+    assert (k.txns, k.fraud, str(k.fraud_pct), str(k.volume)) == (0, 0, "0.0", "0.00")
+    assert k.open_alerts == db.fraud_alerts.where("alert_status = 'OPEN'").count()
