@@ -179,16 +179,53 @@ def missing_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataF
     return wanted.join(present, fk, "left_anti")
 
 
+def _wanted_keys(child: DataFrame, fks: list[str]) -> dict[str, DataFrame]:
+    """Distinct non-NULL values of each foreign key column, from one scan of ``child``.
+
+    With several keys, one grouping-sets aggregate computes every key's
+    distinct values in a single pass and shuffle.
+    """
+    if len(fks) == 1:
+        fk = fks[0]
+        return {fk: child.select(fk).where(F.col(fk).isNotNull()).distinct()}
+    sets = child.groupingSets([[fk] for fk in fks], *fks).agg(F.grouping_id().alias("_set"))
+    out = {}
+    for i, fk in enumerate(fks):
+        # grouping_id has a 1 bit for every column left out of the set.
+        set_id = sum(1 << (len(fks) - 1 - j) for j in range(len(fks)) if j != i)
+        out[fk] = sets.where((F.col("_set") == set_id) & F.col(fk).isNotNull()).select(fk)
+    return out
+
+
 def check_references(db: Tables) -> DataFrame:
-    """Child rows whose foreign key has no parent: (relation, row_key, missing_value)."""
+    """Child rows whose foreign key has no parent: (relation, row_key, missing_value).
+
+    Per child table: one pass finds the distinct values of all its foreign
+    keys, the parents are semi-joined on those values only, and one more pass
+    flags the child rows holding a missing value.
+    """
     parts = []
-    for relation, child, fk, parent, pk in S.RELATIONS:
+    for child in dict.fromkeys(r[1] for r in S.RELATIONS):
+        rels = [r for r in S.RELATIONS if r[1] == child]
         c = db.table(child)
-        bad = missing_keys(c, fk, db.table(parent), pk)
-        rows = c.join(bad, fk, "left_semi")
-        parts.append(rows.select(F.lit(relation).alias("relation"),
-                                 F.col(S.PRIMARY_KEYS[child]).cast("long").alias("row_key"),
-                                 F.col(fk).cast("long").alias("missing_value")))
+        wanted = _wanted_keys(c, [r[2] for r in rels])
+        flagged = c
+        for k, (relation, _, fk, parent, pk) in enumerate(rels):
+            present = (db.table(parent).select(F.col(pk).alias(fk))
+                       .join(wanted[fk], fk, "left_semi").distinct())
+            bad = wanted[fk].join(present, fk, "left_anti").withColumn(f"_bad{k}", F.lit(True))
+            flagged = flagged.join(bad, fk, "left")
+        key = F.col(S.PRIMARY_KEYS[child]).cast("long")
+        hits = F.array_compact(F.array(*[
+            F.when(F.col(f"_bad{k}"), F.struct(F.lit(rel[0]).alias("relation"),
+                                               F.col(rel[2]).cast("long").alias("missing_value")))
+            for k, rel in enumerate(rels)]))
+        any_bad = F.lit(False)
+        for k in range(len(rels)):
+            any_bad = any_bad | F.coalesce(F.col(f"_bad{k}"), F.lit(False))
+        parts.append(flagged.where(any_bad)
+                     .select(key.alias("row_key"), F.explode(hits).alias("h"))
+                     .select("h.relation", "row_key", "h.missing_value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
