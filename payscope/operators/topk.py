@@ -16,6 +16,13 @@ def top_distinct(df: DataFrame, order: list[Column], n: int, key: str = "transac
     rows match.  Each distinct row in the global first n is also within the
     first n of any partition holding a copy, so the result is exact.
     """
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if n > threshold:
+        # Spark applies the per-partition limit only up to this threshold; beyond
+        # it, remove copies first (partial aggregation) and take a bounded top-n.
+        from payscope.functions.ordinal import first_in_order
+
+        return first_in_order(df.dropDuplicates([key]), order, n)
     ranked = df.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))
     return (ranked.where(F.col("_rank") <= n).drop("_rank")
             .dropDuplicates([key]).orderBy(*order).limit(n))

@@ -44,3 +44,14 @@ def test_top_distinct_keeps_copies_once(spark):
     df = spark.createDataFrame(rows, "transaction_id long, t long").repartition(5)
     got = top_distinct(df, [F.col("t").desc(), F.col("transaction_id")], 4).collect()
     assert [r.transaction_id for r in got] == [27, 28, 29, 24]
+
+
+def test_top_distinct_beyond_the_rank_limit_threshold(spark):
+    from pyspark.sql import functions as F
+
+    from payscope.operators.topk import top_distinct
+    rows = [(i, i // 3) for i in range(3000)] + [(i, i // 3) for i in range(0, 3000, 2)]
+    df = spark.createDataFrame(rows, "transaction_id long, t long").repartition(5)
+    got = [r.transaction_id for r in top_distinct(df, [F.col("t").desc(), F.col("transaction_id")], 1500).collect()]
+    want = sorted(range(3000), key=lambda i: (-(i // 3), i))[:1500]
+    assert got == want
