@@ -1,9 +1,9 @@
 """Text quality by the perplexity of a character n-gram model of trusted text.
 
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing,
-one for each language.  Counts, continuation counts, context totals and
-lower-order probabilities are tables that are joined on the n-gram's context
-and on its ending.  A text that its language's model finds more surprising than
+one for each language.  N-grams are counted over the whole sample; the counts
+are then sharded by language, and in each shard n-grams are joined with the
+totals of their contexts and the probabilities of their endings.  A text that its language's model finds more surprising than
 nearly all trusted texts is rejected.
 
 Characters are used and not words, because a bounded sample then covers nearly
@@ -12,6 +12,7 @@ every n-gram of clean text, and an unknown word is still a plausible one.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -72,22 +73,45 @@ def _alphabet(trusted: DataFrame) -> dict[str, list[str]]:
     return {row.lang: [chr(c.code) for c in row.chars] for row in most.collect()}
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
-    """The three discounts of each language, from how many n-grams occur once to four times."""
-    n = {i: F.count(F.when(F.col("n") == i, 1)).cast("double") for i in (1, 2, 3, 4)}
-    found = counts.groupBy("lang").agg(*(n[i].alias(f"n{i}") for i in n))
-    y = F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
-    rule = lambda i: F.greatest(F.lit(0.1), F.least(F.lit(i - 0.1), F.coalesce(
-        i - (i + 1) * y * F.try_divide(F.col(f"n{i + 1}"), F.col(f"n{i}")), F.lit(0.7 * i))))
-    return found.select("lang", *(rule(i).alias(f"d{i}") for i in (1, 2, 3)))
+def _discounts(n: np.ndarray) -> np.ndarray:
+    """Discounts of n-grams that occur once, twice and more often, from how many occur once to four times."""
+    once, twice, thrice, four = ((n == i).sum() for i in (1, 2, 3, 4))
+    rule = [(1, once, twice), (2, twice, thrice), (3, thrice, four)]
+    y = once / max(1, once + 2 * twice)
+    return np.array([np.clip(i - (i + 1) * y * more / few, 0.1, i - 0.1) if few else 0.7 * i for i, few, more in rule])
 
 
-def train(trusted: DataFrame) -> tuple[dict, dict]:
-    """Fit the models on ``trusted`` (columns ``lang``, ``text``).
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def fit(codes: np.ndarray, n: np.ndarray) -> dict[int, dict[str, tuple[np.ndarray, np.ndarray]]]:
+    """Fit one language's model on its n-grams of the highest order, sorted, and their counts.
+
+    Returns by order the n-grams with their log-probabilities (``p``) and the
+    contexts with the log-weight that they leave to the next lower order (``left``).
+    """
+    counts = {ORDER: (codes, n)}
+    for order in range(ORDER - 1, 0, -1):  # lower orders count the different characters before an n-gram
+        counts[order] = np.unique(counts[order + 1][0] % SYMBOLS ** order, return_counts=True)
+    model, lower = {}, None
+    for order in range(1, ORDER + 1):
+        codes, n = counts[order]
+        discount = _discounts(n)[np.minimum(n, 3) - 1]
+        contexts, first, of = np.unique(codes >> SYMBOL_BITS, return_index=True, return_inverse=True)
+        total = np.add.reduceat(n, first)
+        left = np.add.reduceat(discount, first) / total
+        behind = 1 / SYMBOLS if lower is None else lower[_found(counts[order - 1][0], codes % SYMBOLS ** (order - 1))[0]]
+        lower = (n - discount) / total[of] + left[of] * behind
+        model[order] = {"p": (codes, np.log(lower).astype(np.float32)), "left": (contexts, np.log(left).astype(np.float32))}
+    return model
 
-    Returns each language's character table and, by language and order, the
-    sorted n-grams with their log-probabilities and the sorted contexts with
-    the logarithm of the weight that they leave to the next lower order.
+
+def train(trusted: DataFrame) -> tuple[dict[str, list[str]], dict[str, dict]]:
+    """Fit a model for each language of ``trusted`` (columns ``lang``, ``text``), a bounded sample.
+
+    Returns each language's characters and what ``fit`` returns for it.
     """
     alphabet = _alphabet(trusted)
 
@@ -102,40 +126,15 @@ def train(trusted: DataFrame) -> tuple[dict, dict]:
                 yield pa.record_batch([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(n)],
                                       ["lang", "code", "n"])
 
-    counts = {ORDER: staged(trusted.mapInArrow(count, "lang string, code long, n long")
-                            .groupBy("lang", "code").agg(F.sum("n").alias("n")), "quality-counts")}
-    for order in range(ORDER - 1, 0, -1):  # lower orders count the different characters before an n-gram
-        ending = F.col("code") % (SYMBOLS ** order)
-        counts[order] = counts[order + 1].groupBy("lang", ending.alias("code")).agg(F.count(F.lit(1)).alias("n"))
-
-    known: dict[tuple[str, int], dict[str, np.ndarray]] = {}
-    lower = None
-    for order in range(1, ORDER + 1):
-        own = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        discounted = counts[order].join(_discounts(counts[order]), "lang").select(
-            "lang", "code", F.shiftright("code", SYMBOL_BITS).alias("context"), "n", own.alias("d"))
-        contexts = discounted.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("d").alias("left")).select(
-            "lang", "context", "total", (F.col("left") / F.col("total")).alias("left"))
-        joined = discounted.join(contexts, ["lang", "context"]).withColumn("ending", F.col("code") % SYMBOLS ** (order - 1))
-        if lower is None:
-            joined = joined.withColumn("p_lower", F.lit(1.0 / SYMBOLS))
-        else:
-            joined = joined.join(lower.toDF("lang", "ending", "p_lower"), ["lang", "ending"])
-        lower = staged(joined.select("lang", "code", ((F.col("n") - F.col("d")) / F.col("total")
-                                                      + F.col("left") * F.col("p_lower")).alias("p")), "quality-model")
-        # Bounded by the sample's characters, whatever the size of the corpus.
-        for name, table in (("p", lower), ("left", contexts.select("lang", "context", "left"))):
-            found = table.toPandas()
-            for lang, rows in found.groupby("lang"):
-                rows = rows.sort_values(rows.columns[1])
-                known.setdefault((lang, order), {})[name] = (
-                    rows.iloc[:, 1].to_numpy(np.int64), np.log(rows.iloc[:, 2].to_numpy(float)).astype(np.float32))
-    return alphabet, known
+    def shard(counts: pa.Table) -> pa.Table:
+        counts = counts.sort_by("code")
+        return pa.table({"lang": counts["lang"][:1],
+                         "model": [pickle.dumps(fit(counts["code"].to_numpy(), counts["n"].to_numpy()))]})
 
-
-def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+    counts = (trusted.mapInArrow(count, "lang string, code long, n long")
+              .groupBy("lang", "code").agg(F.sum("n").alias("n")))
+    models = counts.groupBy("lang").applyInArrow(shard, "lang string, model binary")
+    return alphabet, {row.lang: pickle.loads(bytes(row.model)) for row in models.toLocalIterator()}
 
 
 def log_likelihood(text: str, table: np.ndarray, model: dict[int, dict]) -> float:
@@ -159,10 +158,9 @@ def perplexities(docs: DataFrame, model: tuple[dict, dict], id_col: str, text_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet, known = shared.value
         tables = _tables(alphabet)
-        models = {lang: {order: known[lang, order] for order in range(1, ORDER + 1)} for lang in tables}
         for part in pieces(batches):
-            scores = [float(np.exp(-log_likelihood(text, tables[lang], models[lang]) / len(text)))
-                      if text and lang in models else None
+            scores = [float(np.exp(-log_likelihood(text, tables[lang], known[lang]) / len(text)))
+                      if text and lang in known else None
                       for lang, text in zip(part.column(1).to_pylist(), texts(part.column(2)))]
             yield pa.record_batch([part.column(0), part.column(1), pa.array(scores, pa.float64())],
                                   ["doc_id", "lang", "perplexity"])
