@@ -24,6 +24,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,7 @@ SHARD_TOKENS = 1_000_000
 FREQUENT = 16  # a pair is replaced if it occurs so often in its shard
 LEAST_GAIN = 0.02  # rounds go on while they shorten the sequence by this share
 TABLE_BITS = 18
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 SHARD = ("part int, before long, n_tokens long, doc_ids array<{id}>, starts array<long>, rules binary, "
          "rounds array<long>, lengths binary, symbols binary")
@@ -62,14 +64,15 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, batch: list[str]) -> list[bytes]:
-        cut = [[c for c in text.replace("\n", " ").split(" ") if c] for text in batch]
+        cut = [list(filter(None, text.replace("\n", " ").split(" "))) for text in batch]
         if len(self.known) >= REMEMBERED_WORDS:
             self.known.clear()
-        new = list(dict.fromkeys(c for words in cut for c in words if c not in self.known))
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+                ids = found.ids
+                self.known[word] = pack(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
@@ -96,9 +99,14 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         table[slot] = pairs
         counted = (table[slot] == pairs) & ~last[:-1]
         times = np.bincount(slot[counted], minlength=1 << TABLE_BITS)
-        weight = np.where(counted, times[slot], 0)
-        weight[weight < FREQUENT] = 0
-        taken = np.flatnonzero((weight > np.r_[0, weight[:-1]]) & (weight >= np.r_[weight[1:], 0]))
+        # Pairs of equal frequency are told apart by their slots.
+        weight = np.where(times < FREQUENT, 0, (times << TABLE_BITS) | np.arange(1 << TABLE_BITS))[slot]
+        weight[~counted] = 0
+        rises = weight[1:] > weight[:-1]
+        best = weight > 0
+        best[1:] &= rises
+        best[:-1] &= ~rises
+        taken = np.flatnonzero(best)
         if len(taken) < LEAST_GAIN * len(symbols):
             break
         used = np.unique(slot[taken])
@@ -214,7 +222,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))
                .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
-    placed = shards.join(offsets, "part").select(
+    placed = shards.join(F.broadcast(offsets), "part").select(
         (F.col("offset") + F.col("before")).alias("start"), "doc_ids", "starts", "rules", "rounds", "lengths", "symbols")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
