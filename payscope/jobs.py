@@ -310,7 +310,7 @@ def investigation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _txn_stream(spark: SparkSession, tables_dir: str):
-    return flows.table_stream(spark, tables_dir, S.CARD_TXNS, file_glob=f"{S.CARD_TXNS}.parquet")
+    return flows.stored_table_stream(spark, tables_dir, S.CARD_TXNS)
 
 
 def _ingest(spark: SparkSession, tables_dir: str, job: str) -> str:
@@ -347,6 +347,6 @@ def stream_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_alert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = load_tables(spark, tables_dir)
     out = new_output_dir(spark, "stream_alert_reviews")
-    decisions = flows.table_stream(spark, tables_dir, S.ALERT_REVIEWS, file_glob=f"{S.ALERT_REVIEWS}.parquet")
+    decisions = flows.stored_table_stream(spark, tables_dir, S.ALERT_REVIEWS)
     flows.start_review_stream(decisions, db.fraud_alerts, out)
     return flows.read_review_outcomes(spark, out)

@@ -1,28 +1,14 @@
-"""Top-n of distinct payments without de-duplicating the whole input first."""
+"""Top-n of distinct payments."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 
-def top_distinct(df: DataFrame, order: list[Column], n: int, key: str = "transaction_id") -> DataFrame:
-    """The first ``n`` distinct ``key`` rows of ``df`` in ``order``.
+def top_distinct(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` distinct rows of ``df`` in ``order``.
 
-    ``order`` ends with ``key``, and rows sharing ``key`` are identical copies,
-    so copies share one ``dense_rank``.  Spark applies the rank limit inside
-    every partition before the single-partition final step (a partial window
-    group limit), so at most n distinct rows per partition move, however many
-    rows match.  Each distinct row in the global first n is also within the
-    first n of any partition holding a copy, so the result is exact.
+    Copies of a row collapse in partial aggregation before the shuffle, however
+    many there are, and each partition passes on its first ``n`` rows only.
     """
-    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if n > threshold:
-        # Spark applies the per-partition limit only up to this threshold; beyond
-        # it, remove copies first (partial aggregation) and take a bounded top-n.
-        from payscope.functions.ordinal import first_in_order
-
-        return first_in_order(df.dropDuplicates([key]), order, n)
-    ranked = df.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))
-    return (ranked.where(F.col("_rank") <= n).drop("_rank")
-            .dropDuplicates([key]).orderBy(*order).limit(n))
+    return df.distinct().orderBy(*order).limit(n)

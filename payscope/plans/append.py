@@ -13,7 +13,7 @@ from payscope.functions.ordinal import rank_in_order
 from payscope.operators.alerts import ALERT_COLUMNS, max_alert_id, new_alert_rows, number_alerts
 from payscope.operators.quality import NOT_NULL, fill_defaults
 from payscope.operators.reports import payments
-from payscope.plans.storage import refresh_monthly_summary
+from payscope.plans.storage import read_summary, refresh_monthly_summary
 from payscope.sources import sinks
 from payscope.sources.tables import Tables, distinct_payments
 
@@ -94,8 +94,7 @@ def append_and_refresh(db: Tables, stored: DataFrame, batch: DataFrame, store: s
     touched = [r.month for r in accepted.select(month_start("txn_timestamp").alias("month")).distinct().collect()]
     combined = db.replace(card_txns=stored.select(*TXN_COLUMNS).unionByName(accepted.select(*TXN_COLUMNS)))
     refresh_monthly_summary(combined, summary_store, touched)
-    return (spark.read.parquet(summary_store).where(F.col("month").isin(touched))
-            .select(*S.SUMMARY_SCHEMA.fieldNames()))
+    return read_summary(spark, summary_store).where(F.col("month").isin(touched))
 
 
 def scale_transactions(db: Tables, target: int) -> DataFrame:
@@ -133,7 +132,8 @@ def write_scaled(db: Tables, target: int, store: str) -> DataFrame:
     grown = scale_transactions(db, target)
     sinks.write_table(grown, f"{store}/card_txns")
     stored = spark.read.parquet(f"{store}/card_txns")
-    fraud = stored.where(F.col("is_fraud")).join(db.fraud_alerts.select("transaction_id"), "transaction_id",
+    newest = db.card_txns.agg(F.max("transaction_id")).first()[0]
+    fraud = stored.where(F.col("is_fraud") & (F.col("transaction_id") > newest)).join(db.fraud_alerts.select("transaction_id"), "transaction_id",
                                                  "left_anti")
     alerts = number_alerts(new_alert_rows(fraud), max_alert_id(db.fraud_alerts)).select(*ALERT_COLUMNS)
     sinks.append_rows(alerts, f"{store}/fraud_alerts")

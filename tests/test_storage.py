@@ -159,3 +159,15 @@ def test_card_lookup_reads_a_small_part_of_the_clustered_store(spark, sf01, tmp_
     assert lookup.count() > 0
     lookup.collect()
     assert _scanned_rows(lookup) <= total // 4
+
+
+def test_refresh_removes_a_month_without_payments(spark, odd, tmp_path):
+    db = load_tables(spark, odd)
+    store = str(tmp_path / "summary")
+    months = sorted(r.month for r in reports.monthly_fraud_summary(db).select("month").distinct().collect())
+    full = storage.refresh_monthly_summary(db, store, months).collect()
+    gone = months[0]
+    emptied = db.replace(card_txns=db.card_txns.where(F.date_trunc("month", "txn_timestamp").cast("date") != F.lit(gone)))
+    for _ in range(2):
+        left = storage.refresh_monthly_summary(emptied, store, [gone]).collect()
+        assert normalise(left) == normalise([r for r in full if r.month != gone])

@@ -141,3 +141,13 @@ def test_readers_before_any_batch(spark, odd, tmp_path):
     k = flows.read_kpis(spark, out, db.fraud_alerts).first()
     assert (k.txns, k.fraud, str(k.fraud_pct), str(k.volume)) == (0, 0, "0.0", "0.00")
     assert k.open_alerts == db.fraud_alerts.where("alert_status = 'OPEN'").count()
+
+
+def test_jobs_stream_tables_stored_as_folders(spark, sf001, tmp_path):
+    from payscope import jobs
+
+    for name in ("card_txns", "merchants", "fraud_alerts"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.stream_monthly_summary, jobs.stream_kpis):
+        expected = sorted(map(str, job(spark, sf001).collect()))
+        assert expected and sorted(map(str, job(spark, str(tmp_path)).collect())) == expected
