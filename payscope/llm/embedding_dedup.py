@@ -4,8 +4,10 @@ Each half of the vectors has a codebook of its own, and the two codebooks form a
 grid of cells.  A vector is stored in the cell of its two nearest centroids, and
 asks the cells that may hold a partner, nearest first: the multi-sequence
 traversal combines the two sorted lists of distances to cell borders, and ends
-where no partner within the link distance can be left.  So the recall is one,
-however few vectors the codebooks were fitted on.
+at the distance that finds the wanted share of partners.  That distance is
+measured on sampled vectors, each with a partner just at the least cosine, where
+partners are hardest to find.  Two vectors in different cells meet once, when the
+one in the lower cell asks the other's.
 
 Cells are compared in tiles of bounded size, each a matrix product in double
 precision.  A tile returns link counts and a group label for its vectors, never
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +28,16 @@ from pyspark.sql import functions as F
 from payscope.llm.common import pieces, staged
 from payscope.llm.components import connected_components
 
-CENTROIDS = 16  # of each half
+MEASURED_ON = 2000  # sampled vectors that the traversal's end is measured on, about
+PER_CELL = 1000  # vectors in a cell of the grid, about
+MOST_CENTROIDS = 512  # of each half
+RECALL = 0.98  # share of the partners at the least cosine that the traversal finds
 FITTED_ON = 20_000  # vectors that the codebooks are fitted on, about; all are indexed
 TILE = 2000  # stored and asking vectors of a tile, about
 SEED = 11
 
 
-def fit_codebook(points: np.ndarray, size: int = CENTROIDS, rounds: int = 10) -> np.ndarray:
+def fit_codebook(points: np.ndarray, size: int, rounds: int = 10) -> np.ndarray:
     """K-means centroids of a bounded sample."""
     centres = points[np.linspace(0, len(points) - 1, min(size, len(points))).astype(int)].copy()
     for _ in range(rounds):
@@ -66,22 +72,50 @@ def traverse(left: np.ndarray, right: np.ndarray, most: float) -> list[tuple[int
     return found
 
 
-def _unit(packed: list[bytes]) -> np.ndarray:
-    vectors = np.frombuffer(b"".join(packed), "<f8").reshape(len(packed), -1)
-    return vectors / np.sqrt((vectors ** 2).sum(axis=1))[:, None]
+def stopping_distance(points: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], least: float, recall: float) -> float:
+    """How far the traversal must go to find ``recall`` of the partners with a cosine of ``least``.
 
-
-def compare_tile(stored: np.ndarray, asking: np.ndarray, keys: np.ndarray, ask_keys: np.ndarray, copies: np.ndarray,
+    Each of the unit vectors ``points`` gets one partner in a random direction.
+    No partner lies beyond the distance of two such vectors, so a recall of one goes that far.
+    """
+    farthest = 2 - 2 * least + 1e-9
+    if recall >= 1:
+        return farthest
+    away = np.random.default_rng(SEED).normal(size=points.shape)
+    away -= (away * points).sum(axis=1)[:, None] * points
+    partners = least * points + np.sqrt(1 - least ** 2) * unit_length(away)
+    half, rows = len(codebooks[0][0]), np.arange(len(points))
+    cells, costs = [], []
+    for vectors, others in ((points, partners), (partners, points)):
+        (a, left), (b, right) = (border_distances(vectors[:, part], centres)
+                                 for part, centres in zip((slice(half), slice(half, None)), codebooks))
+        (to_a, _), (to_b, _) = (border_distances(others[:, part], centres)
+                                for part, centres in zip((slice(half), slice(half, None)), codebooks))
+        cells.append(a * len(codebooks[1]) + b)
+        costs.append(left[rows, to_a] + right[rows, to_b])
+    asked = np.where(cells[0] < cells[1], costs[0], costs[1])
+    return min(farthest, float(np.quantile(asked, recall)) + 1e-9)
+
+
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one; a row of zeros stays."""
+    length = np.sqrt((vectors ** 2).sum(axis=1))[:, None]
+    return np.divide(vectors, length, out=np.zeros_like(vectors), where=length > 0)
+
+
+def compare_tile(stored: np.ndarray, asking: np.ndarray, keys: np.ndarray, ask_keys: np.ndarray,
+                 copies: np.ndarray, ask_copies: np.ndarray, visits: np.ndarray,
                  least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links of the asking vectors in a tile: their numbers, and a label that linked vectors share.
+    """Links in a tile: keys of vectors, the links they gain, and a label that linked vectors share.
 
-    Returns counts by asking vector, and keys and labels of all vectors with a link.
+    ``visits`` marks asking vectors from another cell.  Their links count on both
+    sides here; vectors of the cell itself ask each other, so each side has its turn.
     """
     linked = (asking @ stored.T >= least) & (ask_keys[:, None] != keys[None, :])
-    counts = linked @ copies
     ask, store = np.nonzero(linked)
     if not len(ask):
-        return counts, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    gained, ask_gained = (ask_copies * visits) @ linked, linked @ copies
     turned = np.argsort(store, kind="stable")
     ask_first, store_first = np.flatnonzero(np.diff(ask, prepend=-1)), np.flatnonzero(np.diff(store[turned], prepend=-1))
     some_ask, some_store = ask[ask_first], store[turned][store_first]
@@ -92,13 +126,18 @@ def compare_tile(stored: np.ndarray, asking: np.ndarray, keys: np.ndarray, ask_k
         if (new == label[some_store]).all():
             break
         label[some_store] = new
-    return counts, np.r_[ask_keys[some_ask], keys[some_store]], np.r_[ask_label[some_ask], label[some_store]]
+    return (np.r_[ask_keys[some_ask], keys[some_store]],
+            np.r_[ask_gained[some_ask], gained[some_store]].astype(np.int64), np.r_[ask_label[some_ask], label[some_store]])
 
 
 def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                     least_cosine: float = 0.95) -> DataFrame:
+                     least_cosine: float = 0.95, recall: float = RECALL) -> DataFrame:
     """Link vectors whose cosine is at least ``least_cosine`` and group them.
 
+    ``recall`` is the share of links just at ``least_cosine`` that the search is
+    to find; closer vectors are found more often, and a recall of one finds all.
+    No pair below ``least_cosine`` is ever linked.
+
     Returns a row per input row: ``vec_id``, ``n_links``, ``component_id`` (the
     smallest id that links lead to) and ``kept`` (whether that is its own).
     Vectors that are null, zero, or hold a null or a non-finite component link
@@ -107,9 +146,11 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     """
     spark = vectors.sparkSession
     value = F.col("vector")
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    number, packed_as = ("float", "<f4") if single else ("double", "<f8")  # stored and shuffled; compared as double
     sound = F.coalesce(F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                        & F.exists(value, lambda x: x != 0), F.lit(False))
-    source = staged(vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    source = staged(vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast(f"array<{number}>").alias("vector"))
                     .withColumn("length", F.when(sound, F.size("vector")))
                     .withColumn("row", F.monotonically_increasing_id()), "vectors")
     lengths = source.where("length is not null").groupBy("length").count().orderBy(F.desc("count"), "length").first()
@@ -125,47 +166,48 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     sample = distinct.where(sampled).select("vector").toPandas()["vector"]  # about FITTED_ON vectors
     if not len(sample):
         sample = distinct.select("vector").limit(1).toPandas()["vector"]
-    points = np.stack(sample.to_list())
-    points /= np.sqrt((points ** 2).sum(axis=1))[:, None]
+    points = unit_length(np.stack(sample.to_list()).astype(np.float64))
     points = points[np.lexsort(points.T)]
-    half = points.shape[1] // 2
-    codebooks = spark.sparkContext.broadcast((fit_codebook(points[:, :half]), fit_codebook(points[:, half:])))
-    reach = 2 - 2 * least_cosine + 1e-9  # squared distance of unit vectors at the least cosine
+    half, size = points.shape[1] // 2, min(MOST_CENTROIDS, ceil(sqrt(total / PER_CELL)))
+    fitted = fit_codebook(points[:, :half], size), fit_codebook(points[:, half:], size)
+    reach = stopping_distance(points[::max(1, len(points) // MEASURED_ON)], fitted, least_cosine, recall)
+    codebooks = spark.sparkContext.broadcast(fitted)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = codebooks.value
         for part in pieces(batches, 500):
             flat = part.column(0).flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
-            unit = flat / np.sqrt((flat ** 2).sum(axis=1))[:, None]
+            unit = unit_length(flat.astype(np.float64))
             (a, left), (b, right) = border_distances(unit[:, :half], first), border_distances(unit[:, half:], second)
-            asked = [[i * len(second) + j for i, j in traverse(x, y, reach)] for x, y in zip(left, right)]
-            yield pa.record_batch([pa.array([v.tobytes() for v in flat]), part.column(1), part.column(2),
-                                   pa.array((a * len(second) + b).astype(np.int32)), pa.array(asked, pa.list_(pa.int32()))],
+            cells = a * len(second) + b
+            asked = [[cell for i, j in traverse(x, y, reach) if (cell := i * len(second) + j) >= own]
+                     for own, x, y in zip(cells.tolist(), left, right)]
+            yield pa.record_batch([pa.array([v.astype(packed_as).tobytes() for v in flat]), part.column(1), part.column(2),
+                                   pa.array(cells.astype(np.int32)), pa.array(asked, pa.list_(pa.int32()))],
                                   ["packed", "key", "copies", "cell", "asked"])
 
     placed = staged(distinct.select("vector", "key", "copies").mapInArrow(
         place, "packed binary, key long, copies long, cell int, asked array<int>"), "placed-vectors")
-    asking = placed.select("packed", "key", "copies", F.explode("asked").alias("cell"))
+    asking = (placed.select("packed", "key", "copies", F.col("cell").alias("home"), F.explode("asked").alias("cell"))
+              .select("packed", "key", "copies", "cell", (F.col("home") != F.col("cell")).alias("visits")))
     tiles = lambda table, name: table.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias(name))
-    # A row for each cell of the grid.
+    # A row for each cell of the grid, whose size is bounded by MOST_CENTROIDS.
     sizes = F.broadcast(tiles(placed, "stored_tiles").join(tiles(asking, "asking_tiles"), "cell"))
     own = lambda tiles: F.pmod(F.xxhash64("key"), F.col(tiles)).cast("int")
     every = lambda tiles: F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
-    both = (placed.join(sizes, "cell").select("packed", "key", "copies", "cell", F.lit(False).alias("asks"),
+    both = (placed.join(sizes, "cell").select("packed", "key", "copies", "cell", F.lit(False).alias("asks"), F.lit(False).alias("visits"),
                                              own("stored_tiles").alias("s"), every("asking_tiles").alias("a"))
-            .unionAll(asking.join(sizes, "cell").select("packed", "key", "copies", "cell", F.lit(True).alias("asks"),
+            .unionAll(asking.join(sizes, "cell").select("packed", "key", "copies", "cell", F.lit(True).alias("asks"), "visits",
                                                         own("asking_tiles").alias("a"), every("stored_tiles").alias("s"))
-                      .select("packed", "key", "copies", "cell", "asks", "s", "a")))
+                      .select("packed", "key", "copies", "cell", "asks", "visits", "s", "a")))
 
     def compare(tile: pa.Table) -> pa.Table:
-        asks = np.array(tile["asks"].to_pylist(), bool)
-        unit, keys = _unit(tile["packed"].to_pylist()), tile["key"].to_numpy()
-        counts, found, label = compare_tile(unit[~asks], unit[asks], keys[~asks], keys[asks],
-                                            tile["copies"].to_numpy()[~asks].astype(np.float64), least_cosine)
-        some = counts > 0
-        n = int(some.sum())
-        return pa.table({"key": np.r_[keys[asks][some], found], "n": np.r_[counts[some], np.zeros(len(found))].astype(np.int64),
-                         "label": np.r_[keys[asks][some], label]})
+        asks, visits = (np.array(tile[name].to_pylist(), bool) for name in ("asks", "visits"))
+        packed, keys, copies = b"".join(tile["packed"].to_pylist()), tile["key"].to_numpy(), tile["copies"].to_numpy()
+        unit = unit_length(np.frombuffer(packed, packed_as).reshape(len(keys), -1).astype(np.float64))
+        found = compare_tile(unit[~asks], unit[asks], keys[~asks], keys[asks], copies[~asks].astype(np.float64),
+                             copies[asks].astype(np.float64), visits[asks], least_cosine)
+        return pa.table(list(map(pa.array, found)), ["key", "n", "label"])
 
     links = staged(both.groupBy("cell", "s", "a").applyInArrow(compare, "key long, n long, label long"), "vector-links")
     counts = links.groupBy("key").agg(F.sum("n").alias("n"))
