@@ -25,8 +25,7 @@ def rank_in_order(df: DataFrame, order: list[Column], name: str = "position",
     from payscope.session import shared_root
 
     shared_root(spark)  # make sure a reliable checkpoint folder is configured
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sorted_df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    sorted_df = df.orderBy(*order).checkpoint(eager=True)
     with_id = sorted_df.withColumn("_rid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_rid"), _PART_BITS)
     per_part = (with_id.groupBy(part.alias("_part"))
@@ -61,32 +60,3 @@ def dense_number(df: DataFrame, key: str, name: str, start: int = 1,
     return (with_bucket.join(F.broadcast(offsets), "_bucket")
             .withColumn(name, F.col("_offset") + F.row_number().over(within) - 1 + F.lit(start))
             .drop("_bucket", "_offset"))
-
-
-# Up to this many rows, one task may hold the rows being ranked.
-SMALL_RANK_ROWS = 100_000
-
-
-def number_in_order(df: DataFrame, order: list[Column], name: str, start: int = 1,
-                    rows: int | None = None) -> DataFrame:
-    """``rank_in_order`` with a size check: few rows are numbered by one window task.
-
-    ``rows`` is the row count when the caller already knows it.  At most
-    ``SMALL_RANK_ROWS`` rows go through a single-partition ``row_number``;
-    more take the parallel range sort.
-    """
-    n = df.count() if rows is None else rows
-    if n <= SMALL_RANK_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long") + F.lit(start - 1))
-    return rank_in_order(df, order, name, start)
-
-
-def first_in_order(df: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """The first ``k`` rows in ``order`` (a total order).
-
-    A top-k of at most ``SMALL_RANK_ROWS`` rows is one bounded sort-and-limit;
-    a larger k is taken from global positions computed in parallel.
-    """
-    if k <= SMALL_RANK_ROWS:
-        return df.orderBy(*order).limit(k)
-    return rank_in_order(df, order, name="_position").where(F.col("_position") <= k).drop("_position")

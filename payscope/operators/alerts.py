@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from payscope import schema as S
 from payscope.functions.arith import ntz
-from payscope.functions.ordinal import number_in_order
+from payscope.functions.ordinal import rank_in_order
 from payscope.operators.reports import payments
 from payscope.sources.tables import Tables, distinct_payments
 
@@ -34,8 +34,7 @@ def max_alert_id(alerts: DataFrame) -> int:
 
 def number_alerts(fresh: DataFrame, base: int) -> DataFrame:
     """Give new alerts ids base+1, base+2, ... in ascending transaction_id."""
-    ranked = number_in_order(fresh, [F.col("transaction_id").asc()], name="_n")
-    return ranked.withColumn("alert_id", F.col("_n") + F.lit(base)).drop("_n")
+    return rank_in_order(fresh, [F.col("transaction_id").asc()], name="alert_id", start=base + 1)
 
 
 def new_alert_rows(fraud: DataFrame) -> DataFrame:

@@ -125,38 +125,26 @@ FROM p JOIN merchants m USING (merchant_id) GROUP BY 1, 2
 def activity_profile(db: Tables, recent_days: int = 90) -> DataFrame:
     """One row: busiest card and merchant (lowest id on ties), time range, recent start.
 
-    Card counts, merchant counts and the time range are stacked into one input
-    and reduced by a single global aggregate with ``max_by``, so the row needs
-    no join.  Hot cards and merchants are absorbed by partial aggregation.
+    Copies of a payment cannot change the time range, so it comes straight from
+    the stored rows.  Card and merchant counts are grouping sets over one
+    de-duplicated input; partial aggregation absorbs hot cards and merchants.
     """
-    pay = payments(db, "card_id", "merchant_id", "txn_timestamp")
-    none_long = F.lit(None).cast("long")
-    none_ts = F.lit(None).cast("timestamp_ntz")
-
-    def busiest(key: str) -> DataFrame:
-        counts = pay.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        return counts.select(F.lit(key).alias("_kind"), F.col(key).alias("_id"),
-                             F.struct(F.col("_n"), -F.col(key)).alias("_score"),
-                             none_ts.alias("_ts"))
-
-    cards, merchants = busiest("card_id"), busiest("merchant_id")
-    times = pay.select(F.lit("time").alias("_kind"), none_long.alias("_id"),
-                       F.lit(None).cast(cards.schema["_score"].dataType).alias("_score"),
-                       F.col("txn_timestamp").alias("_ts"))
-    u = cards.unionByName(merchants).unionByName(times)
-    row = u.agg(
-        F.max_by(F.when(F.col("_kind") == "card_id", F.col("_id")),
-                 F.when(F.col("_kind") == "card_id", F.col("_score"))).alias("card_id"),
-        F.max_by(F.when(F.col("_kind") == "merchant_id", F.col("_id")),
-                 F.when(F.col("_kind") == "merchant_id", F.col("_score"))).alias("merchant_id"),
-        F.min("_ts").alias("min_ts"), F.max("_ts").alias("max_ts"))
+    counts = (payments(db, "card_id", "merchant_id")
+              .groupingSets([["card_id"], ["merchant_id"]], "card_id", "merchant_id")
+              .agg(F.grouping("merchant_id").alias("_of_card"), F.count(F.lit(1)).alias("_n")))
+    of_card = F.col("_of_card") == 1
+    score = lambda key: F.struct(F.col("_n"), -F.col(key))
+    busiest = counts.agg(F.max_by("card_id", F.when(of_card, score("card_id"))).alias("card_id"),
+                         F.max_by("merchant_id", F.when(~of_card, score("merchant_id"))).alias("merchant_id"))
+    times = db.card_txns.agg(F.min("txn_timestamp").alias("min_ts"), F.max("txn_timestamp").alias("max_ts"))
+    # Both sides are one row; stacking them needs no join.
+    row = (busiest.unionByName(times, allowMissingColumns=True)
+           .agg(*(F.max(c).alias(c) for c in ("card_id", "merchant_id", "min_ts", "max_ts"))))
     return row.select("card_id", "merchant_id", "min_ts", "max_ts",
                       F.greatest(F.col("min_ts"),
                                  F.col("max_ts") - F.make_dt_interval(F.lit(recent_days))).alias("recent_start"))
 
 
-
-
 def profile_arguments(db: Tables) -> dict:
     """activity_profile as Python values: the arguments of the lookups above."""
     row = activity_profile(db).first()

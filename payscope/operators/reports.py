@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 
 from payscope.functions.arith import (cents, mean_money, month_start, ratio_pct,
                                       round_ratio, sql_mean_money, sql_pct, sql_round_ratio)
-from payscope.functions.ordinal import first_in_order
-from payscope.session import shared_root
+from payscope.functions.ordinal import rank_in_order
 from payscope.sources.tables import Tables, distinct_payments
 
 DEC22 = T.DecimalType(22, 2)
@@ -301,8 +300,7 @@ def top_spend_to_income(db: Tables, fraction: int = 10) -> DataFrame:
 
     NULL ratios (no purchases, or zero income) sort first, ties go to the
     lower customer_id, and ceil(n / fraction) of the n candidates are kept.
-    A first tenth beyond 100,000 customers is taken from global positions
-    computed by a parallel range sort, never by one task.
+    Positions come from a parallel range sort, never from one task.
     """
     pay = payments(db, "card_id", "amount")
     per_card = (pay.groupBy("card_id")
@@ -313,14 +311,11 @@ def top_spend_to_income(db: Tables, fraction: int = 10) -> DataFrame:
                .select("customer_id", "city", "state", "yearly_income"))
     cand = per_customer.join(holders, "customer_id")
     ratio = F.when(F.col("yearly_income") != 0, F.col("total_spend") / F.col("yearly_income"))
-    # Candidates are counted and then ranked: a reliable checkpoint (one row per
-    # customer, in the shared folder) keeps the facts from being aggregated twice.
-    shared_root(db.spark)
-    cand = cand.withColumn("_ratio", ratio).checkpoint(eager=True)
-    n = cand.count()
-    keep = -(-n // fraction)
     order = [F.col("_ratio").desc_nulls_first(), F.col("customer_id").asc()]
-    return (first_in_order(cand, order, keep)
+    # The ranking is checkpointed, so counting it does not aggregate the facts again.
+    ranked = rank_in_order(cand.withColumn("_ratio", ratio), order, name="_position")
+    keep = -(-ranked.count() // fraction)
+    return (ranked.where(F.col("_position") <= keep)
             .select("customer_id", "city", "state", "yearly_income", "total_spend",
                     round_ratio(cents("total_spend"), cents("yearly_income"), 4, 20).alias("spend_income_ratio"),
                     F.lit(1).cast("int").alias("decile")))

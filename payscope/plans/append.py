@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from payscope.functions.ordinal import rank_in_order
 from payscope.operators.alerts import ALERT_COLUMNS, max_alert_id, new_alert_rows, number_alerts
 from payscope.operators.quality import NOT_NULL, fill_defaults
 from payscope.operators.reports import payments
-from payscope.plans.storage import read_summary, refresh_monthly_summary
+from payscope.plans.storage import refresh_monthly_summary
 from payscope.sources import sinks
 from payscope.sources.tables import Tables, distinct_payments
 
@@ -49,25 +50,43 @@ def batch_status(stored: DataFrame, batch: DataFrame, cards: DataFrame, merchant
     return j.select(*TXN_COLUMNS, status.alias("status"))
 
 
+def _store_tables(db: Tables, store: str) -> tuple[DataFrame, DataFrame]:
+    """Payments and alerts that earlier batches left in ``store``; a new store is created empty."""
+    found = []
+    for name in (S.CARD_TXNS, S.FRAUD_ALERTS):
+        sinks.append_rows(db.spark.createDataFrame([], S.SCHEMAS[name]).coalesce(1), f"{store}/{name}")
+        found.append(sinks.read_table(db.spark, f"{store}/{name}", S.SCHEMAS[name]))
+    return found[0], found[1]
+
+
+def _insert_batch(db: Tables, stored: DataFrame, batch: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
+    """Check a batch and append what is accepted; returns the checked rows and the new alerts.
+
+    Each batch keeps its verdicts in a folder of its own under ``<store>/batches``.
+    """
+    earlier, earlier_alerts = _store_tables(db, store)
+    known = stored.select("transaction_id").unionByName(earlier.select("transaction_id"))
+    batch = fill_defaults(batch, S.CARD_TXNS, dt.datetime.now())
+    checked = sinks.write_table(batch_status(known, batch, db.cards, db.merchants), f"{store}/batches/{uuid.uuid4().hex}")
+    accepted = checked.where(F.col("status") == "ACCEPTED").select(*TXN_COLUMNS)
+    newest = max(max_alert_id(db.fraud_alerts), max_alert_id(earlier_alerts))
+    sinks.append_rows(accepted, f"{store}/{S.CARD_TXNS}")
+    alerts = number_alerts(new_alert_rows(accepted.where(F.col("is_fraud"))), newest).select(*ALERT_COLUMNS)
+    sinks.append_rows(alerts, f"{store}/{S.FRAUD_ALERTS}")
+    return checked, alerts
+
+
 def append_transaction_batch(db: Tables, stored: DataFrame, batch: DataFrame, store: str) -> DataFrame:
     """Insert a batch under the schema rules and open alerts for its accepted fraud rows.
 
     Accepted rows are appended to ``<store>/card_txns``, their alerts to
-    ``<store>/fraud_alerts``; stored rows are never rewritten.  Returns
+    ``<store>/fraud_alerts``; stored rows are never rewritten.  ``store`` may
+    hold earlier batches: their payments count as stored, and alert ids go on
+    from theirs.  Batches go into one store one after another.  Returns
     (transaction_id, status, alert_id).
     """
-    spark = db.spark
-    batch = fill_defaults(batch, S.CARD_TXNS, dt.datetime.now())
-    checked_path = f"{store}/_batch_status"
-    sinks.write_table(batch_status(stored, batch, db.cards, db.merchants), checked_path)
-    checked = spark.read.parquet(checked_path)
-    accepted = checked.where(F.col("status") == "ACCEPTED").select(*TXN_COLUMNS)
-    sinks.append_rows(accepted, f"{store}/card_txns")
-    fraud = accepted.where(F.col("is_fraud"))
-    alerts = number_alerts(new_alert_rows(fraud), max_alert_id(db.fraud_alerts)).select(*ALERT_COLUMNS)
-    sinks.append_rows(alerts, f"{store}/fraud_alerts")
-    written = spark.read.parquet(f"{store}/fraud_alerts").select("transaction_id", "alert_id")
-    return (checked.select("transaction_id", "status").join(written, "transaction_id", "left")
+    checked, alerts = _insert_batch(db, stored, batch, store)
+    return (checked.select("transaction_id", "status").join(alerts.select("transaction_id", "alert_id"), "transaction_id", "left")
             .select("transaction_id", "status", "alert_id"))
 
 
@@ -80,21 +99,18 @@ def split_by_time(txns: DataFrame, at: dt.datetime) -> tuple[DataFrame, DataFram
 def append_and_refresh(db: Tables, stored: DataFrame, batch: DataFrame, store: str) -> DataFrame:
     """Append a batch, open its alerts, and refresh the stored summary for the months it touched.
 
-    The summary store starts as the summary of the stored payments; only the
-    touched months are recomputed over stored plus accepted payments, and
-    returned.
+    The summary lies in ``<store>/monthly_summary``.  Only the touched months
+    are computed, over the stored payments and all batches in ``store``, and
+    returned; other months of the summary stay as they are.
     """
-    spark = db.spark
-    summary_store = f"{store}/monthly_summary"
-    refresh_monthly_summary(db.replace(card_txns=stored), summary_store,
-                            [r.month for r in stored.select(month_start("txn_timestamp").alias("month"))
-                             .distinct().collect()])
-    append_transaction_batch(db.replace(card_txns=stored), stored, batch, store)
-    accepted = spark.read.parquet(f"{store}/card_txns")
-    touched = [r.month for r in accepted.select(month_start("txn_timestamp").alias("month")).distinct().collect()]
-    combined = db.replace(card_txns=stored.select(*TXN_COLUMNS).unionByName(accepted.select(*TXN_COLUMNS)))
-    refresh_monthly_summary(combined, summary_store, touched)
-    return read_summary(spark, summary_store).where(F.col("month").isin(touched))
+    checked, _ = _insert_batch(db, stored, batch, store)
+    touched = [r.month for r in checked.where(F.col("status") == "ACCEPTED")
+               .select(month_start("txn_timestamp").alias("month")).distinct().collect()]
+    if not touched:
+        return db.spark.createDataFrame([], S.SUMMARY_SCHEMA)
+    appended, _ = _store_tables(db, store)
+    combined = db.replace(card_txns=stored.select(*TXN_COLUMNS).unionByName(appended))
+    return refresh_monthly_summary(combined, f"{store}/monthly_summary", touched).where(F.col("month").isin(touched))
 
 
 def scale_transactions(db: Tables, target: int) -> DataFrame:
@@ -133,8 +149,8 @@ def write_scaled(db: Tables, target: int, store: str) -> DataFrame:
     sinks.write_table(grown, f"{store}/card_txns")
     stored = spark.read.parquet(f"{store}/card_txns")
     newest = db.card_txns.agg(F.max("transaction_id")).first()[0]
-    fraud = stored.where(F.col("is_fraud") & (F.col("transaction_id") > newest)).join(db.fraud_alerts.select("transaction_id"), "transaction_id",
-                                                 "left_anti")
+    fraud = (stored.where(F.col("is_fraud") & (F.col("transaction_id") > newest))
+             .join(db.fraud_alerts.select("transaction_id"), "transaction_id", "left_anti"))
     alerts = number_alerts(new_alert_rows(fraud), max_alert_id(db.fraud_alerts)).select(*ALERT_COLUMNS)
     sinks.append_rows(alerts, f"{store}/fraud_alerts")
     return stored.select(*TXN_COLUMNS)

@@ -70,12 +70,8 @@ def load_tables(spark: SparkSession, folder: str) -> Tables:
 def distinct_payments(txns: DataFrame) -> DataFrame:
     """One row per transaction_id.
 
-    Replayed payment rows are exact copies of the first, so keeping any one of
-    them is exact.  Callers filter and project *before* this step, so that the
+    Replayed payment rows are exact copies of the first, so distinct rows are
+    distinct payments, and a hash aggregate removes the copies without sorting.  Callers filter and project *before* this step, so that the
     shuffle on transaction_id carries only the rows and columns they need.
     """
-    return txns.dropDuplicates(["transaction_id"])
-
-
-def empty_like(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], S.SCHEMAS[table])
+    return txns.distinct()

@@ -88,3 +88,11 @@ def test_bernoulli_sample_spreads_over_the_file(spark, sf01):
     assert all(120 <= c <= 280 for c in tenths), tenths
     other = {r.line_no for r in raw.sample_bernoulli(txns, n=2000, seed=43).collect()}
     assert other != set(got)
+
+
+def test_whole_numbers_have_no_fraction(spark):
+    from payscope.functions import parsing as P
+    texts = ["53", " 53.0 ", "-7.000", "53.00000000001", "53.5", "5.3e1", ".0", "x", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.n for r in df.select("i", P.integer("t").alias("n")).orderBy("i").collect()]
+    assert got == [53, 53, -7, None, None, 53, 0, None, None, None]

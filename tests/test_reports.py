@@ -27,7 +27,7 @@ def test_report_matches_sql_odd(spark, odd, job, sql):
     assert_same(job(load_tables(spark, odd)), odd, sql)
 
 
-def test_parallel_ranking_equals_window(spark, monkeypatch):
+def test_parallel_ranking_equals_window(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
@@ -37,8 +37,5 @@ def test_parallel_ranking_equals_window(spark, monkeypatch):
     want = [tuple(r) for r in df.withColumn("p", F.row_number().over(Window.orderBy(*order))).orderBy("p").collect()]
     got = [tuple(r) for r in ordinal.rank_in_order(df, order, "p").orderBy("p").collect()]
     assert got == want
-    monkeypatch.setattr(ordinal, "SMALL_RANK_ROWS", 10)
-    big = ordinal.first_in_order(df, order, 100).collect()
-    assert [tuple(r) for r in big] == [w[:2] for w in want[:100]]
-    numbered = ordinal.number_in_order(df, order, "p", start=11).orderBy("p").collect()
-    assert [r.p for r in numbered][:3] == [11, 12, 13]
+    numbered = ordinal.rank_in_order(df, order, "p", start=11).orderBy("p").collect()
+    assert [tuple(r) for r in numbered] == [(*w[:2], w[2] + 10) for w in want]

@@ -1,13 +1,15 @@
 import datetime as dt
 import json
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from payscope import schema as S
 from payscope.operators import reports
 from payscope.plans import append, storage, suites
-from payscope.sources.tables import load_tables
+from payscope.sources.tables import Tables, load_tables
 from tests.oracle import assert_same, normalise
 
 DISTINCT_TXNS_SQL = "SELECT DISTINCT * FROM card_txns"
@@ -89,6 +91,31 @@ def test_append_and_refresh_matches_sql(spark, odd, tmp_path):
     assert_same(got, odd, append.APPEND_AND_REFRESH_SQL)
 
 
+def test_batches_go_into_one_store(spark, tmp_path):
+    D, day = Decimal, lambda month: dt.datetime(2024, month, 5)
+    frame = lambda rows, name: spark.createDataFrame(rows, S.SCHEMAS[name])
+    txn = lambda i, month=1, card=1, merchant=1, amount="5.00", chip=None, fraud=False: (
+        i, card, merchant, day(month), D(amount) if amount else None, chip, fraud, False)
+    db = Tables(spark, cards=frame([(1, 1, 0, "Visa", "Credit", "****0000", None, True, None)], S.CARDS),
+                merchants=frame([(1, "Shop", None, "NY", None, 5411)], S.MERCHANTS),
+                fraud_alerts=frame([(7, 1, "OPEN", None, None, day(1))], S.FRAUD_ALERTS))
+    stored, store = frame([txn(1, fraud=True), txn(2, month=2)], S.CARD_TXNS), str(tmp_path / "store")
+    insert = lambda rows: {r.transaction_id: (r.status, r.alert_id) for r in append.append_transaction_batch(
+        db, stored, frame(rows, S.CARD_TXNS), store).collect()}
+    assert insert([txn(1), txn(10, fraud=True), txn(10, fraud=True), txn(11, amount=None), txn(12, amount="0.00"),
+                   txn(13, chip="Magnet"), txn(14, card=9), txn(15, merchant=9), txn(16)]) == {
+        1: ("duplicate_key", None), 10: ("ACCEPTED", 8), 11: ("not_null", None), 12: ("amount_nonzero", None),
+        13: ("use_chip_enum", None), 14: ("unknown_card", None), 15: ("unknown_merchant", None), 16: ("ACCEPTED", None)}
+    assert insert([txn(10, fraud=True), txn(20, fraud=True), txn(19, fraud=True)]) == {
+        10: ("duplicate_key", None), 19: ("ACCEPTED", 9), 20: ("ACCEPTED", 10)}
+    summary = append.append_and_refresh(db, stored, frame([txn(30, month=2, fraud=True), txn(20)], S.CARD_TXNS), store)
+    assert [(r.month, r.txn_count, r.fraud_count) for r in summary.collect()] == [(dt.date(2024, 2, 1), 2, 1)]
+    alerts = spark.read.parquet(f"{store}/fraud_alerts").orderBy("alert_id").collect()
+    assert [(r.alert_id, r.transaction_id) for r in alerts] == [(8, 10), (9, 19), (10, 20), (11, 30)]
+    assert os.listdir(f"{store}/monthly_summary").count("month=2024-01-01") == 0  # untouched months are not computed
+    assert append.append_and_refresh(db, stored, frame([txn(30)], S.CARD_TXNS), store).count() == 0
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_scale_matches_sql(spark, request, tmp_path, scale):
     folder = request.getfixturevalue(scale)
