@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payscope import schema as S
 from payscope.functions.arith import month_start
-from payscope.operators import alerts, dashboard, ingest, investigations, quality, reports
+from payscope.operators import alerts, behaviour, dashboard, ingest, investigations, quality, reports
 from payscope.plans import append, load, raw_load, storage, suites
 from payscope.session import new_output_dir
 from payscope.sources import raw, sinks
@@ -58,6 +58,14 @@ def cross_state_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cross_state_fraud(load_tables(spark, tables_dir))
 
 
+def merchant_daily_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.merchant_daily_velocity(load_tables(spark, tables_dir))
+
+
+def card_first_seen_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.card_first_seen_merchants(load_tables(spark, tables_dir))
+
+
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dashboard_kpis(load_tables(spark, tables_dir))
 
@@ -304,6 +312,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suites.dashboard_refresh(load_tables(spark, tables_dir), new_output_dir(spark, "dashboard_refresh"))
 
 
+def dashboard_after_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the analysts' decisions and refresh every panel that shows alerts."""
+    return suites.dashboard_after_reviews(load_tables(spark, tables_dir),
+                                          new_output_dir(spark, "dashboard_after_reviews"))
+
+
 def investigation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suites.investigation_suite(load_tables(spark, tables_dir),
                                       new_output_dir(spark, "investigation_suite"))

@@ -9,10 +9,13 @@ them into per-row reasons, which loads use to decide what to write.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope import schema as S
+from payscope.session import new_output_dir
 from payscope.sources.tables import Tables
 
 CHECKED_TABLES = (S.MERCHANT_CATEGORIES, S.CARDHOLDERS, S.CARDS, S.MERCHANTS, S.CARD_TXNS, S.FRAUD_ALERTS)
@@ -179,57 +182,33 @@ def missing_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataF
     return wanted.join(present, fk, "left_anti")
 
 
-def _wanted_keys(child: DataFrame, fks: list[str]) -> dict[str, DataFrame]:
-    """Distinct non-NULL values of each foreign key column, from one scan of ``child``.
-
-    With several keys, one grouping-sets aggregate computes every key's
-    distinct values in a single pass and shuffle.
-    """
-    if len(fks) == 1:
-        fk = fks[0]
-        return {fk: child.select(fk).where(F.col(fk).isNotNull()).distinct()}
-    sets = child.groupingSets([[fk] for fk in fks], *fks).agg(F.grouping_id().alias("_set"))
-    out = {}
-    for i, fk in enumerate(fks):
-        # grouping_id has a 1 bit for every column left out of the set.
-        set_id = sum(1 << (len(fks) - 1 - j) for j in range(len(fks)) if j != i)
-        out[fk] = sets.where((F.col("_set") == set_id) & F.col(fk).isNotNull()).select(fk)
-    return out
+def _foreign_keys(db: Tables, child: str) -> DataFrame:
+    """A row (``rel``: place in RELATIONS, ``missing_value``, ``row_key``) for each non-NULL foreign key of a table."""
+    keys = F.array(*[F.struct(F.lit(i).alias("rel"), F.col(fk).cast("long").alias("missing_value"))
+                     for i, (_, of, fk, _, _) in enumerate(S.RELATIONS) if of == child])
+    return (db.table(child).select(F.col(S.PRIMARY_KEYS[child]).cast("long").alias("row_key"), F.explode(keys).alias("k"))
+            .select("k.rel", "k.missing_value", "row_key").where("missing_value IS NOT NULL"))
 
 
 def check_references(db: Tables) -> DataFrame:
     """Child rows whose foreign key has no parent: (relation, row_key, missing_value).
 
-    Per child table: one pass finds the distinct values of all its foreign
-    keys, the parents are semi-joined on those values only, and one more pass
-    flags the child rows holding a missing value.
+    The distinct keys of all child tables meet those of their parents in one
+    join, and the keys without a parent are stored.  Their stored size then
+    tells Spark whether to broadcast them when the child rows that hold one are
+    looked up, so with few missing keys no child row is shuffled.
     """
-    parts = []
-    for child in dict.fromkeys(r[1] for r in S.RELATIONS):
-        rels = [r for r in S.RELATIONS if r[1] == child]
-        c = db.table(child)
-        wanted = _wanted_keys(c, [r[2] for r in rels])
-        flagged = c
-        for k, (relation, _, fk, parent, pk) in enumerate(rels):
-            present = (db.table(parent).select(F.col(pk).alias(fk))
-                       .join(wanted[fk], fk, "left_semi").distinct())
-            bad = wanted[fk].join(present, fk, "left_anti").withColumn(f"_bad{k}", F.lit(True))
-            flagged = flagged.join(bad, fk, "left")
-        key = F.col(S.PRIMARY_KEYS[child]).cast("long")
-        hits = F.array_compact(F.array(*[
-            F.when(F.col(f"_bad{k}"), F.struct(F.lit(rel[0]).alias("relation"),
-                                               F.col(rel[2]).cast("long").alias("missing_value")))
-            for k, rel in enumerate(rels)]))
-        any_bad = F.lit(False)
-        for k in range(len(rels)):
-            any_bad = any_bad | F.coalesce(F.col(f"_bad{k}"), F.lit(False))
-        parts.append(flagged.where(any_bad)
-                     .select(key.alias("row_key"), F.explode(hits).alias("h"))
-                     .select("h.relation", "row_key", "h.missing_value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    keys = reduce(DataFrame.unionAll, [_foreign_keys(db, c) for c in dict.fromkeys(r[1] for r in S.RELATIONS)])
+    wanted = keys.select("rel", "missing_value").distinct()
+    present = reduce(DataFrame.unionAll, [
+        db.table(parent).select(F.lit(i).alias("rel"), F.col(pk).cast("long").alias("missing_value"))
+        for i, (_, _, _, parent, pk) in enumerate(S.RELATIONS)]).distinct()
+    path = f"{new_output_dir(db.spark, 'check_references')}/missing_keys"
+    wanted.join(present, ["rel", "missing_value"], "left_anti").write.parquet(path)
+    missing = db.spark.read.schema("rel int, missing_value long").parquet(path)
+    names = F.array(*[F.lit(r[0]) for r in S.RELATIONS])
+    return (keys.join(missing, ["rel", "missing_value"])
+            .select(F.get(names, F.col("rel")).alias("relation"), "row_key", "missing_value").distinct())
 
 
 _CHILD_OF_RELATION = {r[0]: r[1] for r in S.RELATIONS}

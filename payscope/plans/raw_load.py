@@ -20,7 +20,7 @@ from payscope.functions.arith import ratio_pct
 from payscope.operators import ingest
 from payscope.operators.alerts import new_alert_rows
 from payscope.plans.load import load_validated
-from payscope.sources.raw import read_raw, stage_raw
+from payscope.sources.raw import is_csv, read_raw, refuse_broken_records, sample_bernoulli, sample_head, stage_raw
 
 # Names of the written tables as the load reports them.
 REPORT_NAMES = {
@@ -47,7 +47,7 @@ class Prepared:
 
 def read_exports(spark: SparkSession, txns_path: str, users_path: str | None = None,
                  cards_path: str | None = None, stage_dir: str | None = None) -> tuple:
-    """Read the exports and fail before any write when a required header is missing.
+    """Read the exports; fail before any write on a missing header or a line break inside a field.
 
     With ``stage_dir``, each export is numbered once and staged there as
     Parquet (after the header check) so the build steps re-read columns, not text.
@@ -64,6 +64,9 @@ def read_exports(spark: SparkSession, txns_path: str, users_path: str | None = N
                 problems.append(f"{label} export lacks {', '.join(missing)}")
     if problems:
         raise ValueError("; ".join(problems))
+    for path in (txns_path, users_path, cards_path):
+        if path and is_csv(path):
+            refuse_broken_records(spark, path)
     if stage_dir:
         txns = stage_raw(spark, txns_path, f"{stage_dir}/raw_txns")
         users = stage_raw(spark, users_path, f"{stage_dir}/raw_users") if users_path else None
@@ -143,10 +146,19 @@ def write_load(spark: SparkSession, p: Prepared, out_dir: str) -> DataFrame:
 
 def load_raw_exports(spark: SparkSession, txns_path: str, lookup: DataFrame, out_dir: str,
                      users_path: str | None = None, cards_path: str | None = None,
-                     dry_run: bool = False) -> DataFrame:
-    """Whole bulk load.  A dry run returns ``load_report`` and writes nothing."""
+                     dry_run: bool = False, sample: str | None = None, sample_size: int = 200_000,
+                     seed: int = 42) -> DataFrame:
+    """Whole bulk load.  A dry run returns ``load_report`` and writes nothing.
+
+    ``sample`` loads only part of the transactions, for a trial: 'head' takes
+    the first ``sample_size`` lines, 'random' a seeded sample of the whole file.
+    """
+    if sample not in (None, "head", "random"):
+        raise ValueError("sample must be 'head', 'random' or None")
     stage = None if dry_run else f"{out_dir}/_staged"
     users, cards, txns = read_exports(spark, txns_path, users_path, cards_path, stage)
+    if sample:
+        txns = sample_head(txns, sample_size) if sample == "head" else sample_bernoulli(txns, sample_size, seed)
     p = prepare(txns, lookup, users, cards)
     if dry_run:
         return load_report(p)

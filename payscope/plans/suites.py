@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.operators import dashboard, investigations, reports
+from payscope import schema as S
+from payscope.operators import alerts, dashboard, investigations, reports
 from payscope.sources.tables import Tables
 
 TXN_COLUMNS = ["transaction_id", "card_id", "merchant_id", "txn_timestamp", "amount", "use_chip", "is_fraud",
@@ -69,6 +70,23 @@ def dashboard_refresh(db: Tables, out_dir: str) -> DataFrame:
     return _store_all(snap.spark, results, out_dir, "panel")
 
 
+def dashboard_after_reviews(db: Tables, out_dir: str) -> DataFrame:
+    """Apply the analysts' decisions, then refresh everything that shows alerts: (panel, result_rows).
+
+    The reviewed alerts are stored beside the panels, so the queues, the open
+    count and the workflow report all show the same state.
+    """
+    snap = db.snapshot()
+    path = f"{out_dir}/fraud_alerts.parquet"
+    alerts.alert_state_after_reviews(snap, alerts.latest_recorded_time(snap)).write.parquet(path)
+    reviewed = snap.replace(fraud_alerts=snap.spark.read.schema(S.SCHEMAS[S.FRAUD_ALERTS]).parquet(path))
+    results = [("dashboard_kpis", dashboard.dashboard_kpis(reviewed)),
+               ("alert_queue", dashboard.alert_queue(reviewed)),
+               ("open_alert_queue", dashboard.open_alert_queue(reviewed)),
+               ("alert_workflow_report", reports.alert_workflow_report(reviewed))]
+    return _store_all(snap.spark, results, out_dir, "panel")
+
+
 def investigation_suite(db: Tables, out_dir: str) -> DataFrame:
     """Profile the data, then run the lookups it parameterises: (report, result_rows)."""
     snap = db.snapshot()

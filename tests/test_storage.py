@@ -188,6 +188,37 @@ def test_card_lookup_reads_a_small_part_of_the_clustered_store(spark, sf01, tmp_
     assert _scanned_rows(lookup) <= total // 4
 
 
+def test_merchant_lookup_reads_a_small_part_of_the_clustered_store(spark, sf01, tmp_path):
+    path = str(tmp_path / "clustered")
+    total = storage.write_clustered_by_card(load_tables(spark, sf01), path).count()
+    by_merchant = spark.read.parquet(f"{path}/card_txns_by_merchant.parquet")
+    assert by_merchant.count() == total
+    sizes = by_merchant.groupBy("merchant_id").count().orderBy("count", "merchant_id").collect()
+    median = sizes[len(sizes) // 2]
+    lookup = by_merchant.where(F.col("merchant_id") == median.merchant_id)
+    assert len(lookup.collect()) == median["count"]
+    assert _scanned_rows(lookup) <= total // 4
+
+
+def test_reviewed_alerts_leave_the_open_queue(spark, tmp_path):
+    # Made-up alerts and one made-up decision.
+    day, frame = dt.datetime(2024, 1, 5), lambda rows, name: spark.createDataFrame(rows, S.SCHEMAS[name])
+    db = Tables(
+        spark, cards=frame([(1, 1, 0, "Visa", "Credit", "****0000", None, True, None)], S.CARDS),
+        merchants=frame([(1, "Shop", None, "NY", None, 5411)], S.MERCHANTS),
+        cardholders=frame([(1, *[None] * (len(S.SCHEMAS[S.CARDHOLDERS]) - 1))], S.CARDHOLDERS),
+        merchant_categories=frame([], S.MERCHANT_CATEGORIES),
+        card_txns=frame([(i, 1, 1, day, Decimal("5.00"), None, True, False) for i in (1, 2)], S.CARD_TXNS),
+        fraud_alerts=frame([(i, i, "OPEN", None, None, day) for i in (1, 2)], S.FRAUD_ALERTS),
+        alert_reviews=spark.createDataFrame([(1, 2, "ann", "CONFIRMED", day)],
+                                            "seq long, alert_id long, reviewer string, decision string, decided_at timestamp_ntz"))
+    out = str(tmp_path / "panels")
+    rows = {r.panel: r.result_rows for r in suites.dashboard_after_reviews(db, out).collect()}
+    assert rows["open_alert_queue"] == 1 and rows["alert_queue"] == 2
+    assert [r.alert_id for r in spark.read.parquet(f"{out}/open_alert_queue.parquet").collect()] == [1]
+    assert spark.read.parquet(f"{out}/dashboard_kpis.parquet").first().open_alerts == 1
+
+
 def test_refresh_removes_a_month_without_payments(spark, odd, tmp_path):
     db = load_tables(spark, odd)
     store = str(tmp_path / "summary")
