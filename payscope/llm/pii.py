@@ -26,12 +26,13 @@ MIN_SCORE = 0.6
 CONTEXT_CHARS = 40
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_NUMBERS = re.compile(r"[+0-9][+0-9 ().-]{6,}")  # every numeric kind lies within such a stretch
+_NUMBERS = re.compile(r"[+0-9(][+0-9 ().-]{6,}")  # cards, IP, phone and identity numbers lie within such a stretch
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
-_LOCAL_PHONE = re.compile(r"(?<![+0-9(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])")
+_LOCAL_PHONE = re.compile(r"(?<![+0-9])(?<![0-9][.-])(?<![0-9]\)[.-])"  # not the rest of a longer number
+                          r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Words that make a kind more likely when they stand shortly before a span.

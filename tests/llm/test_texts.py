@@ -189,6 +189,13 @@ def test_personal_data(docs, none):
     assert pii.personal_data(none).count() == 0
 
 
+@pytest.mark.parametrize("number", ["(202) 555-0143", "(202)555-0143", "202-555-0143"])
+@pytest.mark.parametrize("around", ["phone {}", "phone ({})", "tel.{}", "phone 7 {} or", "phone (x)-{}"])
+def test_local_phones_with_and_without_brackets(number, around):
+    text = around.format(number)  # made-up numbers
+    assert [(s.kind, text[s.start:s.end]) for s in pii.find_spans(text)] == [("local_phone", number)]
+
+
 def test_quality_rejects_what_trusted_text_is_not(spark, none):
     rng = np.random.default_rng(3)
     clean = lambda: " ".join(rng.choice(["the", "sea", "was", "calm", "and", "ships", "went", "home"], 60))
