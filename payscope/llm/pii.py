@@ -30,11 +30,19 @@ _NUMBERS = re.compile(r"[+0-9(][+0-9 ().-]{6,}")  # cards, IP, phone and identit
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")  # with capitals and numbers that follow it
 _LOCAL_PHONE = re.compile(r"(?<![+0-9])(?<![0-9][.-])(?<![0-9]\)[.-])"  # not the rest of a longer number
                           r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+#: Characters of a bank account number by country, as registered.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+
 #: Words that make a kind more likely when they stand shortly before a span.
 CONTEXT = {
     "email": re.compile(r"mail|contact|write", re.I),
@@ -81,6 +89,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that end at a word's end, at their country's length or, if that is unknown, the longest valid."""
+    done = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < done:
+            continue
+        part, after = m[1], text[m.end(1):m.end(1) + 1]
+        ends = [i for i, c in enumerate(part) if c == " "] + [len(part)] * (not (after.isalnum() or after == "_"))
+        for end in reversed(ends):
+            account = part[:end].replace(" ", "")
+            if len(account) == IBAN_LENGTHS.get(part[:2], max(15, len(account))) and mod_97(account):
+                done = m.start() + end
+                yield m.start(), done
+                break
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Confirmed spans of every kind, before context."""
     for start, end in _emails(text):
@@ -100,9 +124,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for kind, pattern in (("local_phone", _LOCAL_PHONE), ("identity", _IDENTITY)):
             for m in pattern.finditer(part):
                 yield kind, at + m.start(), at + m.end()
-    for m in _IBAN.finditer(text):
-        if len(compact := m[0].replace(" ", "")) <= 34 and mod_97(compact):
-            yield "iban", m.start(), m.end()
+    for start, end in _ibans(text):
+        yield "iban", start, end
 
 
 def find_spans(text: str) -> list[Span]:

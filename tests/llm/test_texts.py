@@ -196,6 +196,23 @@ def test_local_phones_with_and_without_brackets(number, around):
     assert [(s.kind, text[s.start:s.end]) for s in pii.find_spans(text)] == [("local_phone", number)]
 
 
+@pytest.mark.parametrize("after", ["", ".", " BIC COBADEFFXXX", " 500 EUR", " I paid", " In May", " A B C D E F G H I J K L M N O"])
+@pytest.mark.parametrize("account", ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947",
+                                     "MT84 MALT 0110 0001 2345 MTLC AST0 01S"])
+def test_accounts_end_where_their_country_says(account, after):
+    text = f"IBAN AB12 {account}{after}"  # published sample numbers
+    assert [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"] == [account]
+
+
+def test_accounts_side_by_side_and_of_unlisted_countries():
+    one, two = "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"
+    text = f"{one} {two}"
+    assert [text[s.start:s.end] for s in pii.find_spans(text)] == [one, two]
+    unlisted = next(f"ZZ{n:02} 1234 5678 9012 3456" for n in range(2, 99) if pii.mod_97(f"ZZ{n:02}1234567890123456"))
+    text = f"{unlisted} EUR"
+    assert [text[s.start:s.end] for s in pii.find_spans(text)] == [unlisted]
+
+
 def test_quality_rejects_what_trusted_text_is_not(spark, none):
     rng = np.random.default_rng(3)
     clean = lambda: " ".join(rng.choice(["the", "sea", "was", "calm", "and", "ships", "went", "home"], 60))
