@@ -26,8 +26,8 @@ from payscope.llm.common import keep_rows, pieces, staged, texts
 ORDER = 5
 SYMBOL_BITS = 6  # 0: before the text, 1: rare characters, others: a language's most frequent ones
 SYMBOLS = 1 << SYMBOL_BITS
-TRUSTED_DOCS = 6000  # expected number of trusted documents that train the models; at most half of all
-TRUSTED_CHARS = 20_000  # longer documents do not train
+TRUSTED_DOCS = 6000  # expected number of trusted documents that train a language's model; at most half of its own
+TRUSTED_CHARS = 20_000  # of longer documents, the beginning trains
 QUANTILE = 0.995
 SEED = 7
 
@@ -178,20 +178,28 @@ def quality_scores(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_i
     Returns a row per input row: ``doc_id``, ``lang``, ``perplexity`` (by
     character), ``threshold`` and ``kept``.  The threshold is the ``quantile``
     of the perplexities of all trusted documents of the language that did not
-    train its model.  About ``trusted_docs`` documents train, chosen by a hash
-    of their ids.  Empty texts, and texts of a language without trusted
-    documents, have no perplexity and are kept; a null language is one of its own.
+    train its model.  About ``trusted_docs`` documents of each language train,
+    chosen by a hash of their ids: one at least, and never all if there are
+    several.  Empty texts, and texts of a language without trusted documents,
+    have no perplexity and are kept, and so are all texts of a language with a
+    single trusted document; a null language is one of its own.
     """
     ids = trusted_ids.toDF("doc_id").where("doc_id is not null").distinct()
-    share = min(0.5, trusted_docs / max(1, ids.count()))
-    trains = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1_000_000)) < int(share * 1_000_000)
-    chosen = F.broadcast(ids.where(trains))  # about trusted_docs ids
-    sample = staged(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
-                                F.col(text_col).alias("text"))
-                    .where(F.length("text").between(1, TRUSTED_CHARS)).join(chosen, "doc_id", "left_semi")
-                    .select("lang", "text"), "quality-sample")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
+                       F.col(text_col).alias("text"))
+    known = staged(rows.where("text != ''").select("doc_id", "lang").join(ids, "doc_id", "left_semi").distinct()
+                   .withColumn("place", F.xxhash64("doc_id", F.lit(SEED))), "quality-trusted")
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"),
+                                      F.max("place").alias("last"))
+    share = F.least(F.lit(0.5), trusted_docs / F.col("n"))
+    drawn = (F.pmod("place", F.lit(1_000_000)) < share * 1_000_000) & (F.col("place") != F.col("last"))
+    split = known.join(F.broadcast(sizes), "lang").select(
+        "doc_id", "lang", (drawn | (F.col("place") == F.col("first"))).alias("trains"))
+    chosen = F.broadcast(split.where("trains"))  # about trusted_docs rows for each language
+    sample = staged(rows.where("text != ''").join(chosen, ["doc_id", "lang"], "left_semi")
+                    .select("lang", F.substring("text", 1, TRUSTED_CHARS).alias("text")), "quality-sample")
     scored = staged(perplexities(docs, train(sample), id_col, text_col, lang_col), "quality-scores")
-    thresholds = (scored.join(ids.where(~trains), "doc_id", "left_semi").groupBy("lang")
+    thresholds = (scored.join(split.where("not trains"), ["doc_id", "lang"], "left_semi").groupBy("lang")
                   .agg(F.percentile_approx("perplexity", quantile, 100_000).alias("threshold")))
     return (scored.join(thresholds, "lang", "left")
             .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))

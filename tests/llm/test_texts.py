@@ -227,6 +227,19 @@ def test_quality_rejects_what_trusted_text_is_not(spark, none):
     assert quality.quality_scores(none, trusted).count() == 0
 
 
+def test_rare_languages_keep_their_model(spark):
+    rng = np.random.default_rng(4)
+    prose = lambda n: " ".join(rng.choice(["haf", "og", "skip", "logn", "heim", "var"], n))
+    junk = lambda: "".join(rng.choice(list("#$%&QXZ!|"), 300))  # made up for the test
+    rows = [(i, "the sea was calm", "en") for i in range(1000)] + [(1000 + i, prose(60), "is") for i in range(12)]
+    rows += [(1100 + i, prose(6000), "fo") for i in range(4)] + [(1200 + i, prose(60), "no") for i in range(2)]
+    rows += [(2000 + i, junk(), lang) for i, lang in enumerate(["is", "fo", "no"] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality.quality_scores(docs, spark.range(2000).toDF("doc_id"), trusted_docs=6).collect()
+    assert not any(r.kept for r in found if r.doc_id >= 2000)
+    assert all(r.perplexity and r.threshold for r in found)
+
+
 def test_scores_of_texts(spark, docs, none):
     path, trains = tokenizer("piece_bpe_32k.model"), docs.doc_id < 9
     found = lattice_lm.score_texts(docs, path, trains).collect()
