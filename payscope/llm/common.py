@@ -32,6 +32,19 @@ def keep_rows(docs: DataFrame, kept_ids: DataFrame, id_col: str = "doc_id") -> D
     return docs.join(ids, F.col("_kept_id").eqNullSafe(docs[id_col]), "left_semi")
 
 
+def placed(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs``, staged with a column ``_place`` that differs for every row and sorts by id, null last."""
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                     F.monotonically_increasing_id().alias("row"))
+    return staged(docs.withColumn("_place", place), "placed-documents")
+
+
+def keep_places(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows of the result of ``placed`` whose place occurs in the one-column table ``kept``, without their places."""
+    rows = kept.toDF("_kept").select(F.col("_kept.row").alias("_kept_row"))
+    return docs.join(rows, F.col("_place.row") == F.col("_kept_row"), "left_semi").drop("_place")
+
+
 def pieces(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Short slices of each batch, so that few whole texts are Python objects at once."""
     for batch in batches:

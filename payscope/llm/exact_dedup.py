@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.llm.common import keep_rows, staged
+from payscope.llm.common import keep_places, placed, staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 BLOCK_CHARS = 4096
@@ -92,5 +92,6 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all its columns kept."""
-    return keep_rows(docs, exact_groups(docs, id_col, text_col).where("kept").select("doc_id"), id_col)
+    """``docs`` with one row of each group of equal texts, all its columns kept."""
+    docs = placed(docs, id_col)
+    return keep_places(docs, exact_groups(docs, "_place", text_col).where("kept").select("doc_id"))

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.llm.common import keep_rows, pieces, staged, utf8
+from payscope.llm.common import keep_places, pieces, placed, staged, utf8
 from payscope.llm.components import connected_components
 
 BITS = 64
@@ -189,6 +189,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
                      max_bits: int = 4) -> DataFrame:
-    """``docs`` with the first document of each group of near copies, all its columns kept."""
-    groups = simhash_groups(docs, id_col, text_col, words, max_bits)
-    return keep_rows(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), id_col)
+    """``docs`` with the first row of each group of near copies, all its columns kept."""
+    docs = placed(docs, id_col)
+    groups = simhash_groups(docs, "_place", text_col, words, max_bits)
+    return keep_places(docs, groups.where("doc_id.row = component_id.row").select("doc_id"))

@@ -61,6 +61,16 @@ def test_exact_copies_are_dropped_with_all_columns(docs):
     assert sorted(r.doc_id for r in left.collect()) == [2, 5, 6, 7]
 
 
+def test_repeated_rows_and_null_ids_are_copies_too(docs):
+    twice = docs.union(docs)
+    left = [r.doc_id for r in exact_dedup.drop_exact_copies(twice).collect()]
+    assert sorted(left, key=str) == [10, 2, 5, 6, 7, 9, None]
+    near = simhash.drop_near_copies(twice)
+    groups = {r.component_id for r in simhash.simhash_groups(docs).collect()}
+    assert near.columns == docs.columns
+    assert sorted((r.doc_id for r in near.collect()), key=str) == sorted(groups, key=str)
+
+
 def brute_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
