@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import bpe, chat, embedding_dedup, exact_dedup, lattice_lm, mixing, pii, quality, simhash, token_store
+from payscope.llm import (bpe, byte_bpe, chat, chat_repair, embedding_dedup, exact_dedup, lattice_lm, mixing, pii, quality,
+                          simhash, spelling, token_store)
 from payscope.session import new_output_dir
 
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
@@ -83,3 +84,18 @@ def text_scores(spark: SparkSession, folder: str, vocabulary: str | None = None)
 def formatted_conversations(turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Format the conversations of ``turns`` for training and digest what can be read back."""
     return chat.conversation_digests(chat.format_conversations(turns, tokenizer or tokenizer_file("byte_bpe_50k.json")))
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes that they decode to."""
+    return byte_bpe.byte_token_digests(table(spark, folder, "documents"), ranks or tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """The words of ``docs`` with at least five characters and three places, grouped with their spelling variants."""
+    return spelling.spelling_variants(spelling.common_words(docs))
+
+
+def repaired_conversations(turns: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """What is wrong in each conversation of ``turns``, its cheapest repair and a digest of the result."""
+    return chat_repair.repair_report(turns, expected)
