@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payscope import schema as S
 from payscope.functions.arith import month_start
-from payscope.operators import alerts, behaviour, dashboard, ingest, investigations, quality, reports
-from payscope.plans import append, load, raw_load, storage, suites
+from payscope.operators import alerts, behaviour, casework, dashboard, ingest, investigations, quality, reports
+from payscope.plans import append, archive, load, raw_load, storage, suites
 from payscope.session import new_output_dir
 from payscope.sources import raw, sinks
 from payscope.sources.tables import load_tables
@@ -66,6 +66,14 @@ def card_first_seen_merchants(spark: SparkSession, tables_dir: str) -> DataFrame
     return behaviour.card_first_seen_merchants(load_tables(spark, tables_dir))
 
 
+def common_compromise_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return casework.common_compromise_points(load_tables(spark, tables_dir))
+
+
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return casework.customer_profile(load_tables(spark, tables_dir))
+
+
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dashboard_kpis(load_tables(spark, tables_dir))
 
@@ -290,6 +298,21 @@ def append_transaction_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append.append_transaction_batch(db, stored, batch, new_output_dir(spark, "append_transaction_batch"))
 
 
+def load_payment_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed all payments into an empty store, a quarter at a time; returns one line per batch."""
+    return append.load_payment_batches(load_tables(spark, tables_dir), new_output_dir(spark, "load_payment_batches"))
+
+
+ARCHIVE_BEFORE = datetime(2024, 1, 1)
+
+
+def archive_old_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store payments by month, move those before 2024 to an archive; returns what each store then holds."""
+    ledger = archive.open_live_store(load_tables(spark, tables_dir), new_output_dir(spark, "archive_old_months"))
+    archive.archive_old_months(ledger, ARCHIVE_BEFORE)
+    return archive.store_overview(ledger)
+
+
 def append_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the 2025-07-01 batch and refresh the stored summary for its months."""
     db = load_tables(spark, tables_dir)

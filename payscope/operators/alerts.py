@@ -22,6 +22,7 @@ INVALID_DECISION = "INVALID_DECISION"
 NOT_FOUND_OR_REVIEWED = "NOT_FOUND_OR_REVIEWED"
 MISSING_REVIEWER = "MISSING_REVIEWER"
 APPLIED = "APPLIED"
+ELIGIBLE = "ELIGIBLE"  # nothing stored speaks against the decision
 
 ALERT_COLUMNS = ["alert_id", "transaction_id", "alert_status", "reviewed_by", "reviewed_at", "created_at"]
 
@@ -76,45 +77,46 @@ def _reviewer(reviews: DataFrame, default_reviewer: str | None) -> Column:
     return F.when(r.isNull() | (r == ""), F.lit(default_reviewer)).otherwise(r)
 
 
-def review_outcomes(alerts: DataFrame, reviews: DataFrame,
-                    default_reviewer: str | None = None,
-                    closed: DataFrame | None = None) -> DataFrame:
-    """Outcome of every decision, as if applied one by one in ascending ``seq``.
-
-    Set-based form of the sequential rule: a decision is *eligible* when its
-    word is valid, its alert is stored as OPEN and it names a reviewer.  The
-    first eligible decision of an alert (smallest seq) is APPLIED; a later
-    valid decision of that alert finds it closed.  Decisions are grouped per
-    alert with partial aggregation, so an alert with very many decisions does
-    not concentrate in one window.
+def judge_decisions(reviews: DataFrame, alerts: DataFrame, default_reviewer: str | None = None) -> DataFrame:
+    """Each decision with its ``standing``: what the stored alerts say about it, whatever other decisions there are.
 
-    ``closed`` optionally lists alert ids already closed by earlier review
-    batches (used by the streaming form).  Returns seq, alert_id, outcome,
-    reviewer_used (the reviewer an APPLIED decision stores) and decided_at.
+    It is ``ELIGIBLE`` when its word is valid, its alert is stored as OPEN and it
+    names a reviewer; else it has the outcome that explains why not.  Returns
+    seq, alert_id, reviewer (after ``default_reviewer``), decision, decided_at, standing.
     """
-    d = reviews.select("seq", "alert_id", _reviewer(reviews, default_reviewer).alias("reviewer_used"),
-                       "decision", "decided_at")
     stored = alerts.select("alert_id", (F.col("alert_status") == "OPEN").alias("_open"))
-    if closed is not None:
-        stored = (stored.join(closed.select("alert_id").distinct().withColumn("_closed", F.lit(True)),
-                              "alert_id", "left")
-                  .select("alert_id", (F.col("_open") & F.col("_closed").isNull()).alias("_open")))
-    d = d.join(stored, "alert_id", "left")
     valid = F.coalesce(F.col("decision").isin(*S.REVIEW_DECISIONS), F.lit(False))
-    is_open = F.coalesce(F.col("_open"), F.lit(False))
-    eligible = valid & is_open & F.col("reviewer_used").isNotNull()
-    d = d.withColumn("_valid", valid).withColumn("_is_open", is_open).withColumn("_eligible", eligible)
-    first = (d.where("_eligible").groupBy("alert_id").agg(F.min("seq").alias("_first")))
-    d = d.join(first, "alert_id", "left")
-    outcome = (F.when(~F.col("_valid"), F.lit(INVALID_DECISION))
-               .when(~F.col("_is_open"), F.lit(NOT_FOUND_OR_REVIEWED))
-               .when(F.col("_first").isNotNull() & (F.col("seq") > F.col("_first")), F.lit(NOT_FOUND_OR_REVIEWED))
-               .when(F.col("reviewer_used").isNull(), F.lit(MISSING_REVIEWER))
-               .otherwise(F.lit(APPLIED)))
-    d = d.withColumn("outcome", outcome)
-    return d.select("seq", "alert_id", "outcome",
-                    F.when(F.col("outcome") == APPLIED, F.col("reviewer_used")).alias("reviewer_used"),
-                    "decision", "decided_at")
+    standing = (F.when(~valid, F.lit(INVALID_DECISION))
+                .when(~F.coalesce(F.col("_open"), F.lit(False)), F.lit(NOT_FOUND_OR_REVIEWED))
+                .when(F.col("reviewer").isNull(), F.lit(MISSING_REVIEWER)).otherwise(F.lit(ELIGIBLE)))
+    return (reviews.select("seq", "alert_id", _reviewer(reviews, default_reviewer).alias("reviewer"), "decision", "decided_at")
+            .join(stored, "alert_id", "left").select("seq", "alert_id", "reviewer", "decision", "decided_at", standing.alias("standing")))
+
+
+def settled_outcome(first_seq: str) -> Column:
+    """The outcome of a judged decision, given the smallest eligible seq of its alert (null without one)."""
+    later = F.col("standing").isin(ELIGIBLE, MISSING_REVIEWER) & F.coalesce(F.col("seq") > F.col(first_seq), F.lit(False))
+    return (F.when(later, F.lit(NOT_FOUND_OR_REVIEWED)).when(F.col("standing") == ELIGIBLE, F.lit(APPLIED))
+            .otherwise(F.col("standing")))
+
+
+def review_outcomes(alerts: DataFrame, reviews: DataFrame, default_reviewer: str | None = None) -> DataFrame:
+    """Outcome of every decision, as if applied one by one in ascending ``seq``.
+
+    Set-based form of the sequential rule: the first eligible decision of an
+    alert (smallest seq) is APPLIED; a later valid decision of that alert finds
+    it closed.  Decisions are grouped per alert with partial aggregation, so an
+    alert with very many decisions does not concentrate in one window.
+
+    Returns seq, alert_id, outcome, reviewer_used (the reviewer an APPLIED
+    decision stores), decision and decided_at.
+    """
+    judged = judge_decisions(reviews, alerts, default_reviewer)
+    first = judged.where(F.col("standing") == ELIGIBLE).groupBy("alert_id").agg(F.min("seq").alias("_first"))
+    decided = judged.join(first, "alert_id", "left").withColumn("outcome", settled_outcome("_first"))
+    return decided.select("seq", "alert_id", "outcome",
+                          F.when(F.col("outcome") == APPLIED, F.col("reviewer")).alias("reviewer_used"),
+                          "decision", "decided_at")
 
 
 def _review_outcomes_sql(reviewer_expr: str) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from payscope.operators.quality import NOT_NULL, fill_defaults
 from payscope.operators.reports import payments
 from payscope.plans.storage import refresh_monthly_summary
 from payscope.sources import sinks
+from payscope.sources.ledger import Ledger
 from payscope.sources.tables import Tables, distinct_payments
 
 TXN_COLUMNS = S.SCHEMAS[S.CARD_TXNS].fieldNames()
@@ -50,30 +50,29 @@ def batch_status(stored: DataFrame, batch: DataFrame, cards: DataFrame, merchant
     return j.select(*TXN_COLUMNS, status.alias("status"))
 
 
-def _store_tables(db: Tables, store: str) -> tuple[DataFrame, DataFrame]:
-    """Payments and alerts that earlier batches left in ``store``; a new store is created empty."""
-    found = []
-    for name in (S.CARD_TXNS, S.FRAUD_ALERTS):
-        sinks.append_rows(db.spark.createDataFrame([], S.SCHEMAS[name]).coalesce(1), f"{store}/{name}")
-        found.append(sinks.read_table(db.spark, f"{store}/{name}", S.SCHEMAS[name]))
-    return found[0], found[1]
+def _insert_batch(db: Tables, stored: DataFrame, batch: DataFrame, store: str) -> tuple[DataFrame, DataFrame, Ledger]:
+    """Check a batch and append what is accepted; returns the checked rows, the new alerts and the store's new state.
 
-
-def _insert_batch(db: Tables, stored: DataFrame, batch: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
-    """Check a batch and append what is accepted; returns the checked rows and the new alerts.
-
-    Each batch keeps its verdicts in a folder of its own under ``<store>/batches``.
+    Payments and alerts become part of the store in one commit, so a batch that
+    fails on the way can simply be sent again.  Each batch keeps its verdicts in
+    a folder of its own under ``<store>/batches``.
     """
-    earlier, earlier_alerts = _store_tables(db, store)
-    known = stored.select("transaction_id").unionByName(earlier.select("transaction_id"))
+    ledger = Ledger(db.spark, store)
+    known = stored.select("transaction_id").unionByName(ledger.read(S.CARD_TXNS, S.SCHEMAS[S.CARD_TXNS]).select("transaction_id"))
     batch = fill_defaults(batch, S.CARD_TXNS, dt.datetime.now())
-    checked = sinks.write_table(batch_status(known, batch, db.cards, db.merchants), f"{store}/batches/{uuid.uuid4().hex}")
-    accepted = checked.where(F.col("status") == "ACCEPTED").select(*TXN_COLUMNS)
-    newest = max(max_alert_id(db.fraud_alerts), max_alert_id(earlier_alerts))
-    sinks.append_rows(accepted, f"{store}/{S.CARD_TXNS}")
-    alerts = number_alerts(new_alert_rows(accepted.where(F.col("is_fraud"))), newest).select(*ALERT_COLUMNS)
-    sinks.append_rows(alerts, f"{store}/{S.FRAUD_ALERTS}")
-    return checked, alerts
+    checked = sinks.write_table(batch_status(known, batch, db.cards, db.merchants), f"{store}/{ledger.new_folder('batches')}")
+    is_accepted, is_copy = F.col("status") == "ACCEPTED", F.col("status") == "duplicate_key"
+    counts = checked.agg(F.count(F.lit(1)).alias("received"), F.count_if(is_accepted).alias("accepted"), F.count_if(is_copy).alias("duplicates"),
+                         F.count_if(is_accepted & F.col("is_fraud")).alias("alerts_opened")).first().asDict()
+    newest = max(max_alert_id(db.fraud_alerts), ledger.figure("last_alert_id"))
+    payments_folder, alerts_folder = ledger.new_folder(S.CARD_TXNS), ledger.new_folder(S.FRAUD_ALERTS)
+    accepted = sinks.write_table(checked.where(is_accepted).select(*TXN_COLUMNS), f"{store}/{payments_folder}")
+    alerts = sinks.write_table(number_alerts(new_alert_rows(accepted.where("is_fraud")), newest).select(*ALERT_COLUMNS),
+                               f"{store}/{alerts_folder}")
+    ledger.commit([(S.CARD_TXNS, payments_folder), (S.FRAUD_ALERTS, alerts_folder)], **counts,
+                  last_alert_id=newest + counts["alerts_opened"],
+                  stored_payments=ledger.figure("stored_payments") + counts["accepted"])
+    return checked, alerts, ledger
 
 
 def append_transaction_batch(db: Tables, stored: DataFrame, batch: DataFrame, store: str) -> DataFrame:
@@ -82,14 +81,42 @@ def append_transaction_batch(db: Tables, stored: DataFrame, batch: DataFrame, st
     Accepted rows are appended to ``<store>/card_txns``, their alerts to
     ``<store>/fraud_alerts``; stored rows are never rewritten.  ``store`` may
     hold earlier batches: their payments count as stored, and alert ids go on
-    from theirs.  Batches go into one store one after another.  Returns
-    (transaction_id, status, alert_id).
+    from theirs.  Batches go into one store one after another; read them with
+    ``sources.ledger.Ledger``, which leaves out what a failed batch wrote.
+    Returns (transaction_id, status, alert_id).
     """
-    checked, alerts = _insert_batch(db, stored, batch, store)
+    checked, alerts, _ = _insert_batch(db, stored, batch, store)
     return (checked.select("transaction_id", "status").join(alerts.select("transaction_id", "alert_id"), "transaction_id", "left")
             .select("transaction_id", "status", "alert_id"))
 
 
+BATCH_REPORT = ("batch_no long, quarter_start date, received long, accepted long, duplicates long, rejected long, "
+                "alerts_opened long, last_alert_id long, stored_payments long")
+
+
+def load_payment_batches(db: Tables, store: str) -> DataFrame:
+    """Fill an empty store with the payments of one calendar quarter after the other, then send the last quarter again.
+
+    Every batch is judged against what the store holds by then.  Returns one
+    line per batch sent, from the figures that its commit recorded.
+    """
+    spark, quarter = db.spark, F.trunc(F.to_date("txn_timestamp"), "quarter")
+    arriving = f"{store}/arriving"
+    rows = db.card_txns.select(*TXN_COLUMNS, quarter.alias("quarter"))
+    rows.repartitionByRange("quarter", "txn_timestamp", "transaction_id").write.partitionBy("quarter").parquet(arriving)
+    sent = spark.read.schema(rows.schema).parquet(arriving)
+    quarters = sorted(row.quarter for row in sent.select("quarter").distinct().collect())
+    fresh = db.replace(fraud_alerts=spark.createDataFrame([], S.SCHEMAS[S.FRAUD_ALERTS]))
+    nothing, report = spark.createDataFrame([], S.SCHEMAS[S.CARD_TXNS]), []
+    for number, start in enumerate([*quarters, *quarters[-1:]], 1):
+        _, _, ledger = _insert_batch(fresh, nothing, sent.where(F.col("quarter") == F.lit(start)).select(*TXN_COLUMNS), store)
+        done = ledger.commits[-1].figures
+        report.append((number, start, done["received"], done["accepted"], done["duplicates"],
+                       done["received"] - done["accepted"] - done["duplicates"], done["alerts_opened"], done["last_alert_id"],
+                       done["stored_payments"]))
+    return spark.createDataFrame(report, BATCH_REPORT)
+
+
 def split_by_time(txns: DataFrame, at: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(rows dated before ``at``, the rest): the stored part and the batch of a test split."""
     t = ntz(at)
@@ -103,12 +130,12 @@ def append_and_refresh(db: Tables, stored: DataFrame, batch: DataFrame, store: s
     are computed, over the stored payments and all batches in ``store``, and
     returned; other months of the summary stay as they are.
     """
-    checked, _ = _insert_batch(db, stored, batch, store)
+    checked, _, ledger = _insert_batch(db, stored, batch, store)
     touched = [r.month for r in checked.where(F.col("status") == "ACCEPTED")
                .select(month_start("txn_timestamp").alias("month")).distinct().collect()]
     if not touched:
         return db.spark.createDataFrame([], S.SUMMARY_SCHEMA)
-    appended, _ = _store_tables(db, store)
+    appended = ledger.read(S.CARD_TXNS, S.SCHEMAS[S.CARD_TXNS])
     combined = db.replace(card_txns=stored.select(*TXN_COLUMNS).unionByName(appended))
     return refresh_monthly_summary(combined, f"{store}/monthly_summary", touched).where(F.col("month").isin(touched))
 
@@ -178,6 +205,26 @@ SELECT st.transaction_id, st.status, a.alert_id FROM st LEFT JOIN a USING (trans
 """
 
 
+_BATCH_RULES = APPEND_TRANSACTION_BATCH_SQL[APPEND_TRANSACTION_BATCH_SQL.index("WHEN transaction_id IS NULL"):
+                                            APPEND_TRANSACTION_BATCH_SQL.index(" AS status FROM b")]
+
+LOAD_PAYMENT_BATCHES_SQL = f"""
+WITH b AS (SELECT DISTINCT *, CAST(date_trunc('quarter', txn_timestamp) AS DATE) AS quarter_start FROM card_txns),
+st AS (SELECT quarter_start, is_fraud, CASE {_BATCH_RULES} AS status FROM b),
+q AS (SELECT quarter_start, count(*) AS received, count_if(status = 'ACCEPTED') AS accepted,
+             count_if(status = 'ACCEPTED' AND is_fraud) AS opened FROM st GROUP BY 1),
+n AS (SELECT row_number() OVER (ORDER BY quarter_start) AS batch_no, *, sum(opened) OVER (ORDER BY quarter_start) AS last_id,
+             sum(accepted) OVER (ORDER BY quarter_start) AS stored FROM q),
+again AS (SELECT n.*, false AS again FROM n UNION ALL SELECT * FROM (SELECT *, true FROM n ORDER BY batch_no DESC LIMIT 1))
+SELECT CAST(batch_no + again::INTEGER AS BIGINT) AS batch_no, quarter_start, CAST(received AS BIGINT) AS received,
+       CAST(CASE WHEN again THEN 0 ELSE accepted END AS BIGINT) AS accepted,
+       CAST(CASE WHEN again THEN accepted ELSE 0 END AS BIGINT) AS duplicates, CAST(received - accepted AS BIGINT) AS rejected,
+       CAST(CASE WHEN again THEN 0 ELSE opened END AS BIGINT) AS alerts_opened, CAST(last_id AS BIGINT) AS last_alert_id,
+       CAST(stored AS BIGINT) AS stored_payments
+FROM again
+"""
+
+
 def _append_and_refresh_sql() -> str:
     from payscope.operators.reports import MONTHLY_FRAUD_SUMMARY_SQL
 

@@ -49,7 +49,7 @@ def test_clock_timestamp_by_hand(spark):
             ("2024", "1", "1", "24:61"), ("2024", "1", "1", "7:5"), ("2024", "01", "09", "07:05")]
     df = spark.createDataFrame(rows, "y string, m string, d string, t string")
     got = [r[0] for r in df.select(P.clock_timestamp("y", "m", "d", "t").cast("string")).collect()]
-    assert got == [None, "2024-02-29 23:59:00", None, None, None, "2024-01-09 07:05:00"]
+    assert got == [None, "2024-02-29 23:59:00", None, None, "2024-01-01 07:05:00", "2024-01-09 07:05:00"]
 
 
 def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):

@@ -1,20 +1,21 @@
+import datetime as dt
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from payscope import schema as S
 from payscope.operators import alerts, dashboard, reports
 from payscope.sources.tables import load_tables
 from payscope.streaming import flows
 from tests.oracle import normalise
 
 
-def _split_files(src: str, dest: str, table: str, parts: int, sort_by: str | None = None) -> list[str]:
+def _split_files(src: str, dest: str, table: str, parts: int) -> list[str]:
     """Cut a table into ``parts`` files in arrival order, kept aside until released."""
     t = pq.read_table(src)
-    if sort_by:
-        t = t.sort_by(sort_by)
     n = t.num_rows
     os.makedirs(dest, exist_ok=True)
     names = []
@@ -42,9 +43,7 @@ def arriving(tmp_path, odd):
     src, held = tmp_path / "arrivals", tmp_path / "held"
     src.mkdir()
     txns = _split_files(f"{odd}/card_txns.parquet", str(held), "card_txns", 3)
-    # Decisions arrive in call order (ascending seq).
-    reviews = _split_files(f"{odd}/alert_reviews.parquet", str(held), "alert_reviews", 3, sort_by="seq")
-    return str(src), txns, reviews
+    return str(src), txns
 
 
 def _expected_accepted(db):
@@ -54,7 +53,7 @@ def _expected_accepted(db):
 
 
 def test_ingest_and_alerts_survive_batches_and_restart(spark, odd, arriving, tmp_path):
-    src, held, _ = arriving
+    src, held = arriving
     db = load_tables(spark, odd)
     out = str(tmp_path / "out")
     _release(held, src, "card_txns", 0, 2)
@@ -75,7 +74,7 @@ def test_ingest_and_alerts_survive_batches_and_restart(spark, odd, arriving, tmp
 
 
 def test_summary_and_kpis_equal_batch(spark, odd, arriving, tmp_path):
-    src, held, _ = arriving
+    src, held = arriving
     db = load_tables(spark, odd)
     out = str(tmp_path / "out")
     _release(held, src, "card_txns", 0, 1)
@@ -90,19 +89,41 @@ def test_summary_and_kpis_equal_batch(spark, odd, arriving, tmp_path):
     assert normalise(kpis.collect()) == normalise(dashboard.dashboard_kpis(db).collect())
 
 
-def test_review_stream_equals_batch(spark, odd, arriving, tmp_path):
-    src, _, held = arriving
+@pytest.mark.parametrize("order", ["as stored", "latest first", "shuffled"])
+def test_review_stream_equals_batch_in_any_order(spark, odd, tmp_path, order):
     db = load_tables(spark, odd)
-    out = str(tmp_path / "out")
-    _release(held, src, "alert_reviews", 0, 2)
-    flows.start_review_stream(_stream(spark, src, "alert_reviews"), db.fraud_alerts, out)
-    _release(held, src, "alert_reviews", 2, 3)
-    flows.start_review_stream(_stream(spark, src, "alert_reviews"), db.fraud_alerts, out)
+    stored = pq.read_table(f"{odd}/alert_reviews.parquet")
+    if order != "as stored":
+        stored = stored.take(np.argsort(stored["seq"].to_numpy())[::-1] if order == "latest first"
+                             else np.random.default_rng(1).permutation(len(stored)))
+    pq.write_table(stored, tmp_path / "reviews.parquet")
+    src, out = tmp_path / "arrivals", str(tmp_path / "out")
+    src.mkdir()
+    held = _split_files(str(tmp_path / "reviews.parquet"), str(tmp_path / "held"), "alert_reviews", 4)
+    for start, stop in ((0, 1), (1, 3), (3, 4)):  # each start after the first is a restart
+        _release(held, str(src), "alert_reviews", start, stop)
+        flows.start_review_stream(_stream(spark, str(src), "alert_reviews"), db.fraud_alerts, out)
     got = flows.read_review_outcomes(spark, out)
-    want = alerts.review_outcomes(db.fraud_alerts, db.alert_reviews).select("seq", "alert_id", "outcome")
-    assert normalise(got.collect()) == normalise(want.collect())
-    applied = spark.read.parquet(os.path.join(out, "review_log"))
-    assert applied.groupBy("alert_id").count().where("count > 1").count() == 0
+    want = alerts.review_outcomes(db.fraud_alerts, db.alert_reviews)
+    assert normalise(got.collect()) == normalise(want.select("seq", "alert_id", "outcome").collect())
+    log = flows.read_review_log(spark, out)
+    assert normalise(log.collect()) == normalise(alerts.applied_reviews(want).collect())
+
+
+def test_late_decision_replaces_the_applied_one(spark, tmp_path):
+    # Decisions made up for the test: the first to arrive is not the first by seq.
+    at = dt.datetime(2024, 1, 1)
+    stored = spark.createDataFrame([(1, 10, "OPEN", None, None, at)], S.SCHEMAS[S.FRAUD_ALERTS])
+    src, out = tmp_path / "arrivals", str(tmp_path / "out")
+    outcomes = []
+    for batch in ([(5, 1, "ann", "CONFIRMED", at), (3, 1, None, "CONFIRMED", at)], [(2, 1, "bob", "DISMISSED", at)], [(4, 1, "eve", "CONFIRMED", at)]):
+        spark.createDataFrame(batch, S.SCHEMAS[S.ALERT_REVIEWS]).coalesce(1).write.mode("append").parquet(str(src))
+        flows.start_review_stream(flows.table_stream(spark, str(src), S.ALERT_REVIEWS), stored, out)
+        outcomes.append({r.seq: r.outcome for r in flows.read_review_outcomes(spark, out).collect()})
+    closed = alerts.NOT_FOUND_OR_REVIEWED
+    assert outcomes == [{5: "APPLIED", 3: "MISSING_REVIEWER"}, {5: closed, 3: closed, 2: "APPLIED"},
+                        {5: closed, 3: closed, 2: "APPLIED", 4: closed}]
+    assert [(r.seq, r.reviewer, r.decision) for r in flows.read_review_log(spark, out).collect()] == [(2, "bob", "DISMISSED")]
 
 
 def test_ingest_statement_matches_batch_rule(spark, odd):
@@ -111,7 +132,7 @@ def test_ingest_statement_matches_batch_rule(spark, odd):
 
 
 def test_replayed_batch_adds_no_duplicates(spark, odd, arriving, tmp_path):
-    src, held, _ = arriving
+    src, held = arriving
     db = load_tables(spark, odd)
     out = str(tmp_path / "out")
     _release(held, src, "card_txns", 0, 3)
