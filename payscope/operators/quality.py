@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from payscope import schema as S
 from payscope.session import new_output_dir
+from payscope.sources import sinks
 from payscope.sources.tables import Tables
 
 CHECKED_TABLES = (S.MERCHANT_CATEGORIES, S.CARDHOLDERS, S.CARDS, S.MERCHANTS, S.CARD_TXNS, S.FRAUD_ALERTS)
@@ -193,19 +194,21 @@ def _foreign_keys(db: Tables, child: str) -> DataFrame:
 def check_references(db: Tables) -> DataFrame:
     """Child rows whose foreign key has no parent: (relation, row_key, missing_value).
 
-    The distinct keys of all child tables meet those of their parents in one
-    join, and the keys without a parent are stored.  Their stored size then
-    tells Spark whether to broadcast them when the child rows that hold one are
-    looked up, so with few missing keys no child row is shuffled.
+    The distinct keys of all child tables are stored, and parents keep only keys
+    that a child names before anything of theirs is shuffled: while the stored
+    keys are few enough to broadcast, the payments' ids stay where they are.
+    The keys without a parent are stored too, so with few of them no child row
+    is shuffled either.
     """
+    path = new_output_dir(db.spark, "check_references")
     keys = reduce(DataFrame.unionAll, [_foreign_keys(db, c) for c in dict.fromkeys(r[1] for r in S.RELATIONS)])
-    wanted = keys.select("rel", "missing_value").distinct()
+    stored = lambda rows, name: sinks.write_table(rows, f"{path}/{name}")
+    wanted = stored(keys.select("rel", "missing_value").distinct(), "wanted_keys")
     present = reduce(DataFrame.unionAll, [
         db.table(parent).select(F.lit(i).alias("rel"), F.col(pk).cast("long").alias("missing_value"))
-        for i, (_, _, _, parent, pk) in enumerate(S.RELATIONS)]).distinct()
-    path = f"{new_output_dir(db.spark, 'check_references')}/missing_keys"
-    wanted.join(present, ["rel", "missing_value"], "left_anti").write.parquet(path)
-    missing = db.spark.read.schema("rel int, missing_value long").parquet(path)
+        .join(wanted.where(F.col("rel") == i), ["rel", "missing_value"], "left_semi")
+        for i, (_, _, _, parent, pk) in enumerate(S.RELATIONS)])
+    missing = stored(wanted.join(present, ["rel", "missing_value"], "left_anti"), "missing_keys")
     names = F.array(*[F.lit(r[0]) for r in S.RELATIONS])
     return (keys.join(missing, ["rel", "missing_value"])
             .select(F.get(names, F.col("rel")).alias("relation"), "row_key", "missing_value").distinct())

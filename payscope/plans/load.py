@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope import schema as S
 from payscope.operators.quality import validate_rows
+from payscope.sources import sinks
 from payscope.sources.tables import Tables
 
 
@@ -42,10 +44,8 @@ def load_validated(spark: SparkSession, frames: dict, out_dir: str,
         source = frames[table]
         if callable(source):
             source = source(dict(written))
-        # The verdicts are computed once and kept (memory, then executor disk) for the
-        # kept-rows write, the rejected-rows write and the tally; a lost executor's
-        # share is recomputed from the plan.
-        checked = validate_rows(table, source, parents).persist(StorageLevel.MEMORY_AND_DISK)
+        # Stored once in the shared folder for the kept rows, the rejected rows and the tally.
+        checked = sinks.write_table(validate_rows(table, source, parents), f"{out_dir}/_checked/{table}")
         ok = F.size("reasons") == 0
         checked.where(ok).drop("reasons").write.parquet(f"{out_dir}/{table}.parquet")
         (checked.where(~ok)
@@ -54,17 +54,28 @@ def load_validated(spark: SparkSession, frames: dict, out_dir: str,
          .write.mode("append").parquet(rejected_path))
         written[table] = spark.read.parquet(f"{out_dir}/{table}.parquet")
         tally = checked.agg(F.count_if(ok).alias("written"), F.count_if(~ok).alias("rejected")).first()
-        checked.unpersist()
         counts.append((table, int(tally["written"]), int(tally["rejected"])))
-    result = spark.createDataFrame(counts, "table_name string, written long, rejected long")
-    write_statistics(result, out_dir)
-    return result
+    register_tables(spark, out_dir, list(written))
+    return spark.createDataFrame(counts, "table_name string, written long, rejected long")
+
+
+def catalog_name(out_dir: str) -> str:
+    """The database under which the session's catalog knows the tables loaded into ``out_dir``."""
+    return "load_" + re.sub(r"\W+", "_", out_dir.rstrip("/").rsplit("/", 1)[-1]).lower()
 
 
-def write_statistics(counts: DataFrame, out_dir: str) -> None:
-    """Store row counts of the written tables beside them (the load's table statistics)."""
-    counts.select("table_name", F.col("written").alias("row_count")).write.mode("overwrite").parquet(
-        f"{out_dir}/_statistics")
+def register_tables(spark: SparkSession, out_dir: str, tables: list[str]) -> None:
+    """Make loaded tables known to the catalog, with statistics of their sizes and keys.
+
+    Queries on these tables are planned with them; with ``spark.sql.cbo.enabled``
+    Spark also estimates row counts and orders joins by them.
+    """
+    database = catalog_name(out_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{out_dir}/_catalog'")
+    for table in tables:
+        keys = {S.PRIMARY_KEYS[table], *(fk for _, child, fk, _, _ in S.RELATIONS if child == table)}
+        spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{out_dir}/{table}.parquet'")
+        spark.sql(f"ANALYZE TABLE {database}.{table} COMPUTE STATISTICS FOR COLUMNS {', '.join(sorted(keys))}")
 
 
 def load_typed_tables(db: Tables, out_dir: str) -> DataFrame:

@@ -229,3 +229,36 @@ def test_refresh_removes_a_month_without_payments(spark, odd, tmp_path):
     for _ in range(2):
         left = storage.refresh_monthly_summary(emptied, store, [gone]).collect()
         assert normalise(left) == normalise([r for r in full if r.month != gone])
+
+
+def test_key_filters_spare_most_of_the_monthly_store(spark, sf01, tmp_path):
+    # Small row groups stand in for the many that a large month has.
+    small, kept = {"parquet.block.size": "4096", "parquet.block.size.row.check.min": "50", "parquet.page.size.row.check.min": "50"}, {}
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for key, value in small.items():
+        kept[key] = conf.get(key)
+        conf.set(key, value)
+    try:
+        stored = storage.write_txns_by_month(load_tables(spark, sf01), str(tmp_path / "by_month"))
+    finally:
+        for key, value in kept.items():
+            conf.unset(key) if value is None else conf.set(key, value)
+    sizes = stored.groupBy("merchant_id").count().orderBy("count", "merchant_id").collect()
+    median = sizes[len(sizes) // 2]
+    lookup = stored.where(F.col("merchant_id") == median.merchant_id)
+    assert len(lookup.collect()) == median["count"]
+    assert _scanned_rows(lookup) <= sum(r["count"] for r in sizes) // 4
+
+
+def test_loaded_tables_have_statistics_for_the_planner(spark, odd, tmp_path):
+    from payscope.plans import load
+
+    out = str(tmp_path / "load-1")
+    written = {r.table_name: r.written for r in load.load_typed_tables(load_tables(spark, odd), out).collect()}
+    spark.conf.set("spark.sql.cbo.enabled", "true")
+    try:
+        for name in ("card_txns", "cards"):
+            plan = spark.table(f"{load.catalog_name(out)}.{name}")._jdf.queryExecution().optimizedPlan()
+            assert int(plan.stats().rowCount().get()) == spark.read.parquet(f"{out}/{name}.parquet").count() >= written[name]
+    finally:
+        spark.conf.unset("spark.sql.cbo.enabled")

@@ -73,6 +73,27 @@ def test_ingest_and_alerts_survive_batches_and_restart(spark, odd, arriving, tmp
     assert os.path.isdir(os.path.join(out, "quarantine"))
 
 
+@pytest.mark.parametrize("full_every", [50, 2])
+def test_a_batch_publishes_only_the_months_it_touches(spark, tmp_path, monkeypatch, full_every):
+    monkeypatch.setattr(flows, "FULL_EVERY", full_every)
+    src, out = str(tmp_path / "arrivals"), str(tmp_path / "out")
+    merchants = spark.createDataFrame([(1, "Shop", None, "NY", None, 1), (2, "Web", None, None, None, 1)], S.SCHEMAS[S.MERCHANTS])
+    sent = [[(1, 1, 1), (2, 2, 2)], [(3, 2, 2), (1, 1, 1)], [(4, 3, 1)], [(5, 3, 1), (3, 2, 2)]]  # id, month, merchant
+    written = []
+    for rows in sent:
+        full = [(i, 1, merchant, dt.datetime(2024, month, 5), 1, None, False, False) for i, month, merchant in rows]
+        txns = spark.createDataFrame(full, "transaction_id long, card_id long, merchant_id long, "
+                                     "txn_timestamp timestamp_ntz, amount int, use_chip string, is_fraud boolean, error_flag boolean")
+        txns.withColumn("amount", F.col("amount").cast("decimal(12,2)")).coalesce(1).write.mode("append").parquet(src)
+        flows.start_monthly_summary(flows.table_stream(spark, src, S.CARD_TXNS), merchants, out)
+        folders = spark.read.parquet(f"{out}/summary")
+        last = folders.agg(F.max("batch_id")).first()[0]
+        written.append(sorted({r.month.month for r in folders.where(F.col("batch_id") == last).collect()}))
+    assert written == ([[1, 2], [2], [3], [3]] if full_every == 50 else [[1, 2], [1, 2], [3], [1, 2, 3]])
+    found = {(r.month.month, r.merchant_state): r.txn_count for r in flows.read_monthly_summary(spark, out).collect()}
+    assert found == {(1, "NY"): 1, (2, None): 2, (3, "NY"): 2}
+
+
 def test_summary_and_kpis_equal_batch(spark, odd, arriving, tmp_path):
     src, held = arriving
     db = load_tables(spark, odd)
