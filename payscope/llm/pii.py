@@ -112,7 +112,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for numbers in _NUMBERS.finditer(text):
         part, at = numbers[0], numbers.start()
         for m in _IP.finditer(part):
-            if all(len(n.lstrip("0")) <= 3 and int(n) <= 255 for n in m[0].split(".")):
+            parts = [n.lstrip("0") or "0" for n in m[0].split(".")]  # a part may begin with very many zeros
+            if all(len(n) <= 3 and int(n) <= 255 for n in parts):
                 yield "ip", at + m.start(), at + m.end()
         for m in _CARD.finditer(part):
             digits = m[0].replace(" ", "").replace("-", "")
