@@ -7,7 +7,7 @@ one is taken, the list is relinked, and entries whose symbols have changed since
 they were queued are skipped.
 
 Words repeat far more often than texts do, so each Python worker remembers the
-ids of the words it has met, up to a fixed number of them.
+ids of the words it has met, within a fixed amount of memory.
 """
 
 from __future__ import annotations
@@ -28,18 +28,26 @@ from tokenizers import Tokenizer
 
 from payscope.llm.common import pieces, texts
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 80 << 20  # for each of the two memories of an encoder
+ENTRY_BYTES = 200  # what a remembered word takes beside its characters and ids
 
 
 def pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def remember(known: dict[str, bytes], key: str, ids: bytes) -> None:
-    if len(known) >= REMEMBERED_WORDS:
-        known.clear()
-    if len(key) < 64:
-        known[key] = ids
+class Memory(dict[str, bytes]):
+    """Packed ids by word.  It starts anew when its entries take ``REMEMBERED_BYTES``."""
+
+    size = 0
+
+    def keep(self, word: str, ids: bytes) -> None:
+        if self.size > REMEMBERED_BYTES:
+            self.clear()
+            self.size = 0
+        if len(word) < 64:
+            self[word] = ids
+            self.size += len(word) + len(ids) + ENTRY_BYTES
 
 
 class BytePairEncoder:
@@ -71,8 +79,7 @@ class BytePairEncoder:
         rules = Tokenizer.from_str(spec)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.in_ascii = self._ascii_pattern(parsed)
-        self.known: dict[str, bytes] = {}
-        self.known_words: dict[str, bytes] = {}
+        self.known, self.known_words = Memory(), Memory()
 
     @staticmethod
     def _ascii_pattern(parsed: dict) -> re.Pattern | None:
@@ -111,7 +118,7 @@ class BytePairEncoder:
     def _word(self, word: str) -> bytes:
         if (found := self.known_words.get(word)) is None:
             found = pack(self.merge(word))
-            remember(self.known_words, word, found)
+            self.known_words.keep(word, found)
         return found
 
     def _chunk(self, chunk: str) -> bytes:
@@ -126,7 +133,7 @@ class BytePairEncoder:
                 elif part:
                     found += [self._word(word) for word, _ in self.split(self.normalize(part))]
             packed = b"".join(found)
-        remember(self.known, chunk, packed)
+        self.known.keep(chunk, packed)
         return packed
 
     def encode(self, text: str) -> bytes:
@@ -158,7 +165,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     have no ids; repeated rows and null ids are encoded like any other.
     """
     return _mapped(docs, tokenizer_path, id_col, text_col, "ids binary, n_tokens long, decoded string",
-                   lambda ids, decoded: (ids, len(ids) // 4, decoded))
+                   lambda bpe, ids: (ids, len(ids) // 4, bpe.decode(ids)))
+
+
+def token_ids(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``ids`` and ``n_tokens`` as ``encode_documents`` gives them, without decoding."""
+    return _mapped(docs, tokenizer_path, id_col, text_col, "ids binary, n_tokens long", lambda bpe, ids: (ids, len(ids) // 4))
 
 
 def token_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,8 +180,8 @@ def token_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     without storing either.
     """
     return _mapped(docs, tokenizer_path, id_col, text_col, "n_tokens long, ids_sha256 string, decoded_sha256 string",
-                   lambda ids, decoded: (len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                                         hashlib.sha256(decoded.encode()).hexdigest()))
+                   lambda bpe, ids: (len(ids) // 4, hashlib.sha256(ids).hexdigest(),
+                                     hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
 
 
 def _mapped(docs: DataFrame, path: str, id_col: str, text_col: str, columns: str, row) -> DataFrame:
@@ -180,7 +192,7 @@ def _mapped(docs: DataFrame, path: str, id_col: str, text_col: str, columns: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(spec.value)
         for part in pieces(batches):
-            rows = [row(ids := bpe.encode(text), bpe.decode(ids)) for text in texts(part.column(1))]
+            rows = [row(bpe, bpe.encode(text)) for text in texts(part.column(1))]
             yield pa.record_batch([part.column(0), *map(pa.array, zip(*rows))], names)
 
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -18,16 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.llm.common import keep_rows, pieces, staged, texts
 
 ORDER = 5
-SYMBOL_BITS = 6  # 0: before the text, 1: rare characters, others: a language's most frequent ones
+SYMBOL_BITS = 12  # 0: before the text, 1: rare characters, others: a language's most frequent ones, enough for Chinese
 SYMBOLS = 1 << SYMBOL_BITS
 TRUSTED_DOCS = 6000  # expected number of trusted documents that train a language's model; at most half of its own
-TRUSTED_CHARS = 20_000  # of longer documents, the beginning trains
+CHARS_AT_ONCE = 4_000_000  # n-grams of so many characters are counted together
 QUANTILE = 0.995
 SEED = 7
 
@@ -48,7 +49,7 @@ def grams(found: np.ndarray, order: int = ORDER) -> np.ndarray:
 def _tables(alphabet: dict[str, list[str]]) -> dict[str, np.ndarray]:
     tables = {}
     for lang, chars in alphabet.items():
-        tables[lang] = np.ones(0x110000, np.int64)
+        tables[lang] = np.ones(0x110000, np.uint16)
         tables[lang][[ord(c) for c in chars]] = np.arange(2, len(chars) + 2)
     return tables
 
@@ -57,7 +58,7 @@ def _alphabet(trusted: DataFrame) -> dict[str, list[str]]:
     """The most frequent characters of each language, at most SYMBOLS - 2."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in pieces(batches, 2000):
+        for part in pieces(batches, 100):
             by_lang = defaultdict(list)
             for lang, text in zip(part.column(0).to_pylist(), texts(part.column(1))):
                 by_lang[lang].append(text)
@@ -116,16 +117,23 @@ def train(trusted: DataFrame) -> tuple[dict[str, list[str]], dict[str, dict]]:
     alphabet = _alphabet(trusted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(alphabet)
-        for part in pieces(batches, 1000):
-            by_lang = defaultdict(list)
-            for lang, text in zip(part.column(0).to_pylist(), texts(part.column(1))):
-                by_lang[lang].append(grams(symbols(text, tables[lang])))
+        tables, by_lang, size = _tables(alphabet), defaultdict(list), 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
             for lang, found in by_lang.items():
                 codes, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.record_batch([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(n)],
                                       ["lang", "code", "n"])
 
+        for part in pieces(batches, 100):
+            for lang, text in zip(part.column(0).to_pylist(), texts(part.column(1))):
+                by_lang[lang].append(grams(symbols(text, tables[lang])))
+                size += len(text)
+                if size > CHARS_AT_ONCE:
+                    yield from counted()
+                    by_lang, size = defaultdict(list), 0
+        yield from counted()
+
     def shard(counts: pa.Table) -> pa.Table:
         counts = counts.sort_by("code")
         return pa.table({"lang": counts["lang"][:1],
@@ -152,8 +160,8 @@ def log_likelihood(text: str, table: np.ndarray, model: dict[int, dict]) -> floa
     return total - len(codes) * float(np.log(SYMBOLS))
 
 
-def perplexities(docs: DataFrame, model: tuple[dict, dict], id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def perplexities(docs: DataFrame, shared: Broadcast, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """Perplexity of every text by the broadcast result of ``train``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet, known = shared.value
@@ -197,8 +205,10 @@ def quality_scores(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_i
         "doc_id", "lang", (drawn | (F.col("place") == F.col("first"))).alias("trains"))
     chosen = F.broadcast(split.where("trains"))  # about trusted_docs rows for each language
     sample = staged(rows.where("text != ''").join(chosen, ["doc_id", "lang"], "left_semi")
-                    .select("lang", F.substring("text", 1, TRUSTED_CHARS).alias("text")), "quality-sample")
-    scored = staged(perplexities(docs, train(sample), id_col, text_col, lang_col), "quality-scores")
+                    .select("lang", "text"), "quality-sample")
+    model = docs.sparkSession.sparkContext.broadcast(train(sample))  # a bounded sample for each language
+    scored = staged(perplexities(docs, model, id_col, text_col, lang_col), "quality-scores")
+    model.unpersist()  # the scores are stored, so executors need the room for what comes next
     thresholds = (scored.join(split.where("not trains"), ["doc_id", "lang"], "left_semi").groupBy("lang")
                   .agg(F.percentile_approx("perplexity", quantile, 100_000).alias("threshold")))
     return (scored.join(thresholds, "lang", "left")
