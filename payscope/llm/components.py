@@ -11,9 +11,10 @@ from payscope.llm.common import staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node of ``edges`` (columns ``a``, ``b``) to one ``root`` of its component.
 
-    In each round every node moves to its smallest neighbour, if that is
-    smaller than itself, and the edges are rewritten and made distinct, which
-    at least halves the nodes that still have edges in common graphs.  Nodes
+    In each round every node moves to the first of its neighbours and itself,
+    in an order that a hash draws anew for the round, and the edges are rewritten
+    and made distinct.  As the order has nothing to do with that of the nodes, a
+    long chain shrinks by a constant share a round however it is numbered.  Nodes
     with many edges are reduced by partial aggregation; no node's neighbours
     are ever gathered.  Nodes without an edge to another node are not returned.
     """
@@ -22,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves: list[DataFrame] = []
     while not left.isEmpty():
         both = left.unionAll(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        near = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-        near = staged(near.select("node", F.least("node", "root").alias("root")), "component-moves")
+        ranked = lambda node: F.struct(F.xxhash64(node, F.lit(len(moves))).alias("rank"), F.col(node).alias("node"))
+        near = both.groupBy(F.col("a").alias("node")).agg(F.min(ranked("b")).alias("first"))
+        near = staged(near.select("node", F.least(ranked("node"), "first").getField("node").alias("root")), "component-moves")
         # One jump further along the way down, which shortens long chains.
         further = near.select(F.col("node").alias("root"), F.col("root").alias("next"))
         move = staged(near.join(further, "root").select("node", F.col("next").alias("root")), "component-moves")

@@ -47,11 +47,15 @@ def fit_codebook(points: np.ndarray, size: int, rounds: int = 10) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.maximum((points ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1) - 2 * points @ centres.T, 0)
+
+
 def border_distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centroid, and the least squared distance to each centroid's cell."""
-    squared = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    squared = squared_distances(points, centres)
     nearest = np.argmin(squared, axis=1)
-    apart = np.sqrt(((centres[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
+    apart = np.sqrt(squared_distances(centres, centres))
     gap = squared - squared[np.arange(len(points)), nearest][:, None]
     border = np.divide(gap, 2 * apart[nearest], out=np.zeros_like(gap), where=apart[nearest] > 0)
     return nearest, np.maximum(border - 1e-9, 0) ** 2

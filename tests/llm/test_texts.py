@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 from collections import Counter
 from math import log10
@@ -11,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from payscope.llm import bpe, exact_dedup, lattice_lm, mixing, pii, quality, simhash, token_store
+from payscope.llm import bpe, components, exact_dedup, lattice_lm, mixing, pii, quality, simhash, token_store
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, name string, row int"
 LONG = "word " * 30_000
@@ -126,6 +127,17 @@ def grouped(nodes, links):
     return sorted(map(sorted, groups.values()))
 
 
+def test_a_sorted_chain_shrinks_fast(spark, monkeypatch):
+    rounds = []
+    staged = components.staged
+    monkeypatch.setattr(components, "staged", lambda df, job: rounds.append(job) or staged(df, job))
+    edges = spark.range(999).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(5000, 5001), (7, 7)], "a long, b long"))
+    roots = {r.node: r.root for r in components.connected_components(edges).collect()}
+    assert set(roots) == {*range(1000), 5000, 5001}
+    assert len({roots[i] for i in range(1000)}) == 1 and roots[5000] == roots[5001] != roots[0]
+    assert rounds.count("component-edges") <= 20
+
+
 def test_encoding_equals_the_library(docs, none):
     path = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
@@ -138,6 +150,20 @@ def test_encoding_equals_the_library(docs, none):
     assert bpe.encode_documents(none, path).count() == 0
 
 
+def test_words_encoded_together_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED_BYTES", 20_000)
+    path, rng = tokenizer("word_bpe_49k.json"), np.random.default_rng(6)
+    library = Tokenizer.from_file(path)
+    signs = [*"aAbB'sS<>|.,!1 \n\t", "É", "İ", "Σ", "é", "漢", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\u0301"]
+    made_up = ["".join(rng.choice(signs, rng.integers(0, 40))) for _ in range(3000)]
+    with open(path, encoding="utf-8") as file:
+        coder = token_store.TextEncoder(file.read())
+    for start in range(0, len(made_up), 300):
+        some = made_up[start:start + 300]
+        for text, ids in zip(some, coder.encode(some), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_shards_round_trip(spark, docs, none, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "SHARD_TOKENS", 10_000)
     path = tokenizer("word_bpe_49k.json")
@@ -199,6 +225,26 @@ def test_personal_data(docs, none):
     assert pii.personal_data(none).count() == 0
 
 
+def plain_spans(text):
+    """The four basic kinds by regular expressions alone."""
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(len(n.lstrip("0")) < 4 and int(n.lstrip("0") or 0) < 256 for n in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and pii.luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+    return [(kind, m.start(), m.end()) for kind, pattern, holds in rules for m in re.finditer(pattern, text) if holds(m[0])]
+
+
+def test_basic_kinds_equal_plain_patterns():
+    rng = np.random.default_rng(8)
+    parts = [*"0123456789....--  +()@a%", "4111 1111 1111 1111", "10.0.0.1", "a@b.c", "+1 202 555 01 43", "4111111111111111"]
+    made_up = ["".join(rng.choice(parts, rng.integers(1, 40))) for _ in range(4000)] + ["0" * 5000 + ".1.1.1", "9" * 5000 + ".1.1.1"]
+    for text in made_up:
+        found = [(s.kind, s.start, s.end) for s in pii.find_spans(text) if s.kind in pii.BASE_KINDS]
+        assert sorted(found) == sorted(plain_spans(text)), text
+    assert [(s.kind, s.end) for s in pii.find_spans("0" * 5000 + ".1.1.1")] == [("ip", 5006)]
+
+
 @pytest.mark.parametrize("number", ["(202) 555-0143", "(202)555-0143", "202-555-0143"])
 @pytest.mark.parametrize("around", ["phone {}", "phone ({})", "tel.{}", "phone 7 {} or", "phone (x)-{}"])
 def test_local_phones_with_and_without_brackets(number, around):
@@ -237,6 +283,17 @@ def test_quality_rejects_what_trusted_text_is_not(spark, none):
     assert quality.quality_scores(none, trusted).count() == 0
 
 
+def test_junk_of_common_characters_is_told_from_chinese(spark):
+    rng = np.random.default_rng(9)
+    words = ["".join(map(chr, rng.integers(0x4E00, 0x4E00 + 900, 2))) for _ in range(400)]  # made-up words
+    text = lambda: "".join(rng.choice(words, 150))
+    mixed = lambda: "".join(rng.permutation([*"".join(rng.choice(words, 150))]))
+    rows = [(i, text(), "zh") for i in range(400)] + [(1000 + i, mixed(), "zh") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.kept for r in quality.quality_scores(docs, spark.range(200).toDF("doc_id")).collect()}
+    assert not any(found[1000 + i] for i in range(20)) and sum(found[i] for i in range(400)) >= 380
+
+
 def test_rare_languages_keep_their_model(spark):
     rng = np.random.default_rng(4)
     prose = lambda n: " ".join(rng.choice(["haf", "og", "skip", "logn", "heim", "var"], n))
