@@ -20,6 +20,7 @@ border of two documents, so one document can be decoded without the others.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -42,7 +43,9 @@ SHARD_TOKENS = 1_000_000
 FREQUENT = 16  # a pair is replaced if it occurs so often in its shard
 LEAST_GAIN = 0.02  # rounds go on while they shorten the sequence by this share
 TABLE_BITS = 18
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_BYTES = 160 << 20
+ENTRY_BYTES = 200  # what a remembered word takes beside its characters and ids
+WORDS_AT_ONCE = 50
 
 SHARD = ("part int, before long, n_tokens long, doc_ids array<{id}>, starts array<long>, rules binary, "
          "rounds array<long>, lengths binary, symbols binary")
@@ -54,6 +57,8 @@ class TextEncoder:
     The tokenizer's rules must not look across spaces and line feeds, as is so
     for word-based vocabularies that drop white space.  Then the parts between
     them can be encoded on their own, and those seen before need no new work.
+    New words are encoded many at once: a special token of the vocabulary, which
+    the library cuts out before any other rule, stands between them.
     """
 
     def __init__(self, spec: str):
@@ -61,19 +66,48 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        rules = json.loads(spec)
+        special = [t for t in rules["added_tokens"] if t["special"] and not (t["normalized"] or t["lstrip"] or t["rstrip"])]
+        self.between, self.between_id = (special[0]["content"], special[0]["id"]) if special else (None, None)
+        # A special token must not arise or end where two words meet, so words with its first or last sign stay apart.
+        self.signs = {sign for t in rules["added_tokens"] for sign in (t["content"][0], t["content"][-1])}
+        self.lowers = "Lowercase" in [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])]
         self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def _keep(self, word: str, ids: list[int]) -> None:
+        self.known[word] = packed = pack(f"<{len(ids)}I", *ids)
+        self.size += 4 * len(word) + len(packed) + ENTRY_BYTES
+
+    def _learn(self, words: list[str]) -> None:
+        joined = [w for w in words if self.between and self.signs.isdisjoint(w)]
+        groups = [joined[start:start + WORDS_AT_ONCE] for start in range(0, len(joined), WORDS_AT_ONCE)]
+        encode = self.tokenizer.encode_batch_fast
+        for some, found in zip(groups, encode([self.between.join(some) for some in groups], add_special_tokens=False)):
+            ids, begin = found.ids, 0
+            for word in some[:-1]:
+                end = ids.index(self.between_id, begin)
+                self._keep(word, ids[begin:end])
+                begin = end + 1
+            self._keep(some[-1], ids[begin:])
+        apart = list(set(words).difference(joined))
+        for word, found in zip(apart, encode(apart, add_special_tokens=False)):
+            self._keep(word, found.ids)
 
     def encode(self, batch: list[str]) -> list[bytes]:
         cut = [list(filter(None, text.replace("\n", " ").split(" "))) for text in batch]
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(cut)).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                ids = found.ids
-                self.known[word] = pack(f"<{len(ids)}I", *ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.size = {}, 0
+        known, new = self.known, set(chain.from_iterable(cut)).difference(self.known)
+        if self.lowers:  # the same word in other letters has the same ids, unless special tokens may be in it
+            lower = {w: w.lower() for w in new if w.isascii() and self.signs.isdisjoint(w) and not w.islower()}
+            self._learn(list({lower.get(w, w) for w in new}.difference(known)))
+            for word, small in lower.items():
+                known[word] = known[small]
+                self.size += len(word) + ENTRY_BYTES
+        else:
+            self._learn(list(new))
+        return [b"".join(map(known.__getitem__, words)) for words in cut]
 
 
 @lru_cache(maxsize=2)
