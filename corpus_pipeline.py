@@ -15,23 +15,37 @@ from payscope.llm.corpus_jobs import table, tokenizer_file
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts that a model of the trusted ones finds surprising.
+
+    Empty texts, and texts of a language without trusted documents, stay.
+    """
     return quality.keep_good(docs, quality.trusted(table(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of texts that are equal apart from white space: the longest, then the smallest id.
+
+    Null and blank texts are copies of each other; so are repeated rows.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first row, by id with null last, of each group of texts with similar fingerprints."""
     return simhash.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents until each source has its share of the words.
+
+    A null source is one of its own; a source without words is left out.
+    """
     return mixing.mixed(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return bpe.encode_documents(docs, tokenizer_file("word_bpe_49k.json")).select("doc_id", "n_tokens", "ids")
+    """The token ids of each document; a null text has none."""
+    return bpe.token_ids(docs, tokenizer_file("word_bpe_49k.json")).select("doc_id", "n_tokens", "ids")
 
 
 STAGES = [
