@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,9 @@ def load_validated(spark: SparkSession, frames: dict, out_dir: str,
 
 def catalog_name(out_dir: str) -> str:
     """The database under which the session's catalog knows the tables loaded into ``out_dir``."""
-    return "load_" + re.sub(r"\W+", "_", out_dir.rstrip("/").rsplit("/", 1)[-1]).lower()
+    folder = out_dir.rstrip("/")
+    name = re.sub(r"\W+", "_", folder.rsplit("/", 1)[-1]).lower()
+    return f"load_{name}_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"  # other folders may have the same name
 
 
 def register_tables(spark: SparkSession, out_dir: str, tables: list[str]) -> None:
