@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payscope import schema as S
 from payscope.functions.arith import month_start
-from payscope.operators import alerts, behaviour, casework, dashboard, ingest, investigations, quality, reports
+from payscope.operators import alerts, behaviour, casework, dashboard, ingest, investigations, quality, reports, signals
 from payscope.plans import append, archive, load, raw_load, storage, suites
 from payscope.session import new_output_dir
 from payscope.sources import raw, sinks
@@ -341,6 +341,27 @@ def dashboard_after_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           new_output_dir(spark, "dashboard_after_reviews"))
 
 
+REVIEWED_AT = datetime(2026, 1, 1)
+
+
+def apply_reviews_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the decisions as of 2026-01-01, refresh the alert panels, return the workflow report."""
+    return suites.apply_reviews_and_refresh(load_tables(spark, tables_dir),
+                                            new_output_dir(spark, "apply_reviews_and_refresh"), REVIEWED_AT)
+
+
+def evaluate_fraud_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suites.evaluate_fraud_signals(load_tables(spark, tables_dir), new_output_dir(spark, "evaluate_fraud_signals"))
+
+
+def group_fraud_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suites.group_fraud_cases(load_tables(spark, tables_dir), new_output_dir(spark, "group_fraud_cases"))
+
+
+def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.impossible_travel(load_tables(spark, tables_dir))
+
+
 def investigation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suites.investigation_suite(load_tables(spark, tables_dir),
                                       new_output_dir(spark, "investigation_suite"))

@@ -7,11 +7,13 @@ the suite reads the same version of the tables even while new files land.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope import schema as S
-from payscope.operators import alerts, dashboard, investigations, reports
+from payscope.operators import alerts, dashboard, investigations, reports, signals
 from payscope.sources.tables import Tables
 
 TXN_COLUMNS = ["transaction_id", "card_id", "merchant_id", "txn_timestamp", "amount", "use_chip", "is_fraud",
@@ -70,21 +72,55 @@ def dashboard_refresh(db: Tables, out_dir: str) -> DataFrame:
     return _store_all(snap.spark, results, out_dir, "panel")
 
 
-def dashboard_after_reviews(db: Tables, out_dir: str) -> DataFrame:
-    """Apply the analysts' decisions, then refresh everything that shows alerts: (panel, result_rows).
+def _refresh_alert_panels(db: Tables, out_dir: str, now: dt.datetime) -> DataFrame:
+    """Apply the analysts' decisions, then store everything that shows alerts: (panel, result_rows).
 
-    The reviewed alerts are stored beside the panels, so the queues, the open
-    count and the workflow report all show the same state.
+    The applied reviews join the review log, and the reviewed alerts are stored
+    beside the panels, so the queues, the open count and the workflow report all
+    show the same state.
     """
-    snap = db.snapshot()
-    path = f"{out_dir}/fraud_alerts.parquet"
-    alerts.alert_state_after_reviews(snap, alerts.latest_recorded_time(snap)).write.parquet(path)
-    reviewed = snap.replace(fraud_alerts=snap.spark.read.schema(S.SCHEMAS[S.FRAUD_ALERTS]).parquet(path))
+    log, path = f"{out_dir}/review_log.parquet", f"{out_dir}/fraud_alerts.parquet"
+    alerts.applied_reviews(alerts.review_outcomes(db.fraud_alerts, db.alert_reviews)).write.mode("append").parquet(log)
+    applied = db.spark.read.schema(S.SCHEMAS[S.ALERT_REVIEWS]).parquet(log)
+    alerts.alert_state(db.fraud_alerts, applied, now).write.parquet(path)
+    reviewed = db.replace(distinct_txns=db.distinct_txns, fraud_alerts=db.spark.read.schema(S.SCHEMAS[S.FRAUD_ALERTS]).parquet(path))
     results = [("dashboard_kpis", dashboard.dashboard_kpis(reviewed)),
                ("alert_queue", dashboard.alert_queue(reviewed)),
                ("open_alert_queue", dashboard.open_alert_queue(reviewed)),
                ("alert_workflow_report", reports.alert_workflow_report(reviewed))]
-    return _store_all(snap.spark, results, out_dir, "panel")
+    return _store_all(db.spark, results, out_dir, "panel")
+
+
+def dashboard_after_reviews(db: Tables, out_dir: str) -> DataFrame:
+    """Apply the analysts' decisions and refresh every panel that shows alerts: (panel, result_rows).
+
+    Decisions without a time are dated by the newest time in the tables.
+    """
+    snap = db.snapshot()
+    return _refresh_alert_panels(snap, out_dir, alerts.latest_recorded_time(snap))
+
+
+def apply_reviews_and_refresh(db: Tables, out_dir: str, now: dt.datetime) -> DataFrame:
+    """Apply the analysts' decisions as of ``now``, refresh every alert panel, and return the workflow report."""
+    snap = db.snapshot()
+    _refresh_alert_panels(snap, out_dir, now)
+    return snap.spark.read.parquet(f"{out_dir}/alert_workflow_report.parquet")
+
+
+def evaluate_fraud_signals(db: Tables, out_dir: str) -> DataFrame:
+    """Store every flagged payment with its warning signs; returns how well each sign singles out fraud."""
+    snap = distinct_snapshot(db.snapshot(), out_dir)
+    signals.flagged_payments(snap).write.parquet(f"{out_dir}/_signals.parquet")
+    found = snap.spark.read.parquet(f"{out_dir}/_signals.parquet")
+    found.where(F.size("signals") > 0).write.parquet(f"{out_dir}/flagged_payments.parquet")
+    return signals.signal_quality(found)
+
+
+def group_fraud_cases(db: Tables, out_dir: str) -> DataFrame:
+    """Store which case each fraud payment belongs to; returns the cases."""
+    path = f"{out_dir}/case_payments.parquet"
+    signals.fraud_case_payments(db).write.parquet(path)
+    return signals.fraud_cases(db.spark.read.parquet(path), db.fraud_alerts)
 
 
 def investigation_suite(db: Tables, out_dir: str) -> DataFrame:
@@ -139,3 +175,7 @@ INVESTIGATION_SUITE_SQL = _counts_sql("report", [
     ("monthly_state_report", investigations.MONTHLY_STATE_REPORT_SQL),
     ("open_alert_queue", dashboard.OPEN_ALERT_QUEUE_SQL),
 ])
+
+APPLY_REVIEWS_AND_REFRESH_SQL = (
+    f"""WITH reviewed AS ({alerts.alert_state_after_reviews_sql("TIMESTAMP '2026-01-01 00:00:00'")}), """
+    + reports.ALERT_WORKFLOW_REPORT_SQL.strip().removeprefix("WITH ").replace("FROM fraud_alerts", "FROM reviewed"))
