@@ -275,6 +275,12 @@ def write_clustered_by_card(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            new_output_dir(spark, "write_clustered_by_card"))
 
 
+def write_bucketed_by_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store cards and payments in buckets by card; returns the payments read back."""
+    path = new_output_dir(spark, "write_bucketed_by_card")
+    return storage.write_bucketed_by_card(load_tables(spark, tables_dir), path).card_txns
+
+
 def export_monthly_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_output_dir(spark, 'export_monthly_json')}/monthly_summary.json"
     return storage.export_monthly_json(load_tables(spark, tables_dir), path)
