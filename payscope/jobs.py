@@ -19,7 +19,7 @@ from payscope.plans import append, archive, load, raw_load, storage, suites
 from payscope.session import new_output_dir
 from payscope.sources import raw, sinks
 from payscope.sources.tables import load_tables
-from payscope.streaming import flows
+from payscope.streaming import bursts, flows
 
 
 def monthly_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,3 +414,10 @@ def stream_alert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     decisions = flows.stored_table_stream(spark, tables_dir, S.ALERT_REVIEWS)
     flows.start_review_stream(decisions, db.fraud_alerts, out)
     return flows.read_review_outcomes(spark, out)
+
+
+def stream_card_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream card_txns and return the bursts of payments on one card after the stream is consumed."""
+    out = new_output_dir(spark, "stream_card_bursts")
+    bursts.start_card_bursts(_txn_stream(spark, tables_dir), out)
+    return bursts.read_card_bursts(spark, out)
