@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payscope import schema as S
 from payscope.functions.arith import month_start
 from payscope.operators import alerts, behaviour, casework, dashboard, ingest, investigations, quality, reports, signals
-from payscope.plans import append, archive, load, raw_load, storage, suites
+from payscope.plans import append, archive, load, raw_load, scoring, storage, suites
 from payscope.session import new_output_dir
 from payscope.sources import raw, sinks
 from payscope.sources.tables import load_tables
@@ -360,6 +360,17 @@ def evaluate_fraud_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suites.evaluate_fraud_signals(load_tables(spark, tables_dir), new_output_dir(spark, "evaluate_fraud_signals"))
 
 
+def build_fraud_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one training row per payment by month; returns the rows read back."""
+    path = f"{new_output_dir(spark, 'build_fraud_features')}/fraud_features"
+    return storage.write_features_by_month(load_tables(spark, tables_dir), path).drop("month")
+
+
+def fraud_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn from payments before 2025-07-01 and score those from then on."""
+    return scoring.score_new_payments(load_tables(spark, tables_dir), new_output_dir(spark, "fraud_score_model"), BATCH_SPLIT)
+
+
 def group_fraud_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suites.group_fraud_cases(load_tables(spark, tables_dir), new_output_dir(spark, "group_fraud_cases"))
 
