@@ -46,6 +46,8 @@ TABLE_BITS = 18
 REMEMBERED_BYTES = 160 << 20
 ENTRY_BYTES = 200  # what a remembered word takes beside its characters and ids
 WORDS_AT_ONCE = 50
+MARKS = ".,;:!?"
+LAST_PLAIN = "\u00ff"  # up to here, letters have no other composed form and one lower-case form
 
 SHARD = ("part int, before long, n_tokens long, doc_ids array<{id}>, starts array<long>, rules binary, "
          "rounds array<long>, lengths binary, symbols binary")
@@ -54,32 +56,58 @@ SHARD = ("part int, before long, n_tokens long, doc_ids array<{id}>, starts arra
 class TextEncoder:
     """Packed token ids of whole texts by the tokenizers library.
 
-    The tokenizer's rules must not look across spaces and line feeds, as is so
-    for word-based vocabularies that drop white space.  Then the parts between
-    them can be encoded on their own, and those seen before need no new work.
-    New words are encoded many at once: a special token of the vocabulary, which
-    the library cuts out before any other rule, stands between them.
+    The tokenizer's rules must not look across spaces and line feeds, and must
+    part letters from the ``MARKS`` after them, as is so for word-based
+    vocabularies that drop white space.  Then the parts between them can be
+    encoded on their own, and those seen before need no new work.
+
+    New words are encoded many at once.  Plain ones, of Latin letters only, are
+    lower-cased here if the tokenizer does so, and skip its slow normalisation,
+    which changes nothing else in them.  Their ids are told apart by the suffix
+    that the vocabulary gives to the last piece of a word.  Between other words
+    stands a special token, which the library cuts out before any other rule.
     """
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         rules = json.loads(spec)
+        self.tokenizer, self.plain_tokenizer = Tokenizer.from_str(spec), Tokenizer.from_str(json.dumps(rules | {"normalizer": None}))
+        for tokenizer in (self.tokenizer, self.plain_tokenizer):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
         special = [t for t in rules["added_tokens"] if t["special"] and not (t["normalized"] or t["lstrip"] or t["rstrip"])]
         self.between, self.between_id = (special[0]["content"], special[0]["id"]) if special else (None, None)
         # A special token must not arise or end where two words meet, so words with its first or last sign stay apart.
         self.signs = {sign for t in rules["added_tokens"] for sign in (t["content"][0], t["content"][-1])}
-        self.lowers = "Lowercase" in [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])]
-        self.known: dict[str, bytes] = {}
+        steps = [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])]
+        suffix = rules["model"].get("end_of_word_suffix")
+        self.lowers = "Lowercase" in steps
+        self.has_plain = bool(suffix) and {"NFC", "Replace", "Lowercase"}.issuperset(steps) and not any(
+            sign.isalpha() or sign in MARKS for sign in self.signs)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if suffix and piece.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, bytes] = {"": b""}
         self.size = 0
 
-    def _keep(self, word: str, ids: list[int]) -> None:
-        self.known[word] = packed = pack(f"<{len(ids)}I", *ids)
+    def _keep(self, word: str, packed: bytes) -> None:
+        self.known[word] = packed
         self.size += 4 * len(word) + len(packed) + ENTRY_BYTES
 
+    def _learn_plain(self, words: list[str]) -> None:
+        groups = [" ".join(words[start:start + WORDS_AT_ONCE]) for start in range(0, len(words), WORDS_AT_ONCE)]
+        found = self.plain_tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.array(list(chain.from_iterable(f.ids for f in found)), "<u4")
+        packed, begin = ids.tobytes(), 0
+        for word, end in zip(words, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
+            self._keep(word, packed[begin:end])
+            begin = end
+
     def _learn(self, words: list[str]) -> None:
+        pack_ids = lambda ids: pack(f"<{len(ids)}I", *ids)
         joined = [w for w in words if self.between and self.signs.isdisjoint(w)]
         groups = [joined[start:start + WORDS_AT_ONCE] for start in range(0, len(joined), WORDS_AT_ONCE)]
         encode = self.tokenizer.encode_batch_fast
@@ -87,26 +115,31 @@ class TextEncoder:
             ids, begin = found.ids, 0
             for word in some[:-1]:
                 end = ids.index(self.between_id, begin)
-                self._keep(word, ids[begin:end])
+                self._keep(word, pack_ids(ids[begin:end]))
                 begin = end + 1
-            self._keep(some[-1], ids[begin:])
+            self._keep(some[-1], pack_ids(ids[begin:]))
         apart = list(set(words).difference(joined))
         for word, found in zip(apart, encode(apart, add_special_tokens=False)):
-            self._keep(word, found.ids)
+            self._keep(word, pack_ids(found.ids))
 
     def encode(self, batch: list[str]) -> list[bytes]:
         cut = [list(filter(None, text.replace("\n", " ").split(" "))) for text in batch]
         if self.size > REMEMBERED_BYTES:
-            self.known, self.size = {}, 0
-        known, new = self.known, set(chain.from_iterable(cut)).difference(self.known)
-        if self.lowers:  # the same word in other letters has the same ids, unless special tokens may be in it
-            lower = {w: w.lower() for w in new if w.isascii() and self.signs.isdisjoint(w) and not w.islower()}
-            self._learn(list({lower.get(w, w) for w in new}.difference(known)))
-            for word, small in lower.items():
-                known[word] = known[small]
-                self.size += len(word) + ENTRY_BYTES
-        else:
-            self._learn(list(new))
+            self._forget()
+        known, plain, other = self.known, {}, set()
+        for word in set(chain.from_iterable(cut)).difference(known):
+            letters = word.rstrip(MARKS)
+            if self.has_plain and letters.isalpha() and (letters.isascii() or max(letters) <= LAST_PLAIN):
+                plain[word] = letters.lower() if self.lowers else letters
+            else:
+                other.add(word)
+        other.update({word[len(letters):] for word, letters in plain.items()})
+        self._learn(list(other.difference(known)))
+        self._learn_plain(list(set(plain.values()).difference(known)))
+        for word, letters in plain.items():
+            if word != letters:
+                known[word] = packed = known[letters] + known[word[len(letters):]]
+                self.size += 4 * len(word) + len(packed) + ENTRY_BYTES
         return [b"".join(map(known.__getitem__, words)) for words in cut]
 
 

@@ -154,7 +154,7 @@ def test_words_encoded_together_keep_their_ids(monkeypatch):
     monkeypatch.setattr(token_store, "REMEMBERED_BYTES", 20_000)
     path, rng = tokenizer("word_bpe_49k.json"), np.random.default_rng(6)
     library = Tokenizer.from_file(path)
-    signs = [*"aAbB'sS<>|.,!1 \n\t", "É", "İ", "Σ", "é", "漢", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\u0301"]
+    signs = [*"aAbB'sS<>|.,!1 \n\t;?ßµªÖÿŸ×", "É", "İ", "Σ", "é", "漢", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "\u0301"]
     made_up = ["".join(rng.choice(signs, rng.integers(0, 40))) for _ in range(3000)]
     with open(path, encoding="utf-8") as file:
         coder = token_store.TextEncoder(file.read())
