@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payscope import schema as S
 from payscope.functions.arith import month_start
+from payscope.functions.parsing import integer
 from payscope.operators import alerts, behaviour, casework, dashboard, ingest, investigations, quality, reports, signals
-from payscope.plans import append, archive, load, raw_load, scoring, storage, suites
+from payscope.plans import append, archive, deliveries, load, raw_load, scoring, storage, suites
 from payscope.session import new_output_dir
 from payscope.sources import raw, sinks
+from payscope.sources.ledger import Ledger
 from payscope.sources.tables import load_tables
 from payscope.streaming import bursts, flows
 
@@ -240,6 +242,16 @@ def sample_bernoulli_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.sample_bernoulli(_raw(spark, tables_dir, "raw_txns"))
 
 
+def load_next_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load an export that ends with 2024, then the whole one on top of it; returns the stored payments."""
+    cards = ingest.clean_raw_cards(_raw(spark, tables_dir, "raw_cards"))
+    whole = _raw(spark, tables_dir, "raw_txns")
+    ledger = Ledger(spark, new_output_dir(spark, "load_next_export"))
+    for export in (whole.where(integer("txn_year") < 2025), whole):
+        deliveries.load_delivery(ledger, export, cards)
+    return deliveries.stored_payments(ledger)
+
+
 def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry run of the bulk load: counts only, nothing written."""
     lookup = load_tables(spark, tables_dir).merchant_categories
