@@ -21,6 +21,7 @@ from payscope.operators import ingest
 from payscope.operators.alerts import new_alert_rows
 from payscope.plans.load import load_validated
 from payscope.sources.raw import is_csv, read_raw, refuse_broken_records, sample_bernoulli, sample_head, stage_raw
+from payscope.sources.sinks import write_table
 
 # Names of the written tables as the load reports them.
 REPORT_NAMES = {
@@ -75,21 +76,28 @@ def read_exports(spark: SparkSession, txns_path: str, users_path: str | None = N
 
 
 def prepare(raw_txns: DataFrame, lookup: DataFrame, raw_users: DataFrame | None = None,
-            raw_cards: DataFrame | None = None) -> Prepared:
-    """Build every table from the exports (nothing is executed yet)."""
+            raw_cards: DataFrame | None = None, stage_dir: str | None = None) -> Prepared:
+    """Build every table from the exports.
+
+    With ``stage_dir``, what several later steps read is stored there once: the
+    cards, the numbered merchant keys and the typed transactions.  Otherwise
+    nothing is executed yet.
+    """
+    stored = lambda rows, name: write_table(rows, f"{stage_dir}/{name}") if stage_dir else rows
     if raw_cards is not None:
         cards = ingest.clean_raw_cards(raw_cards)
     else:
         cards = ingest.infer_cards_from_txns(raw_txns)
+    cards = stored(cards, "cards")
     if raw_users is not None:
         customers = ingest.clean_raw_users(raw_users)
     elif raw_cards is not None:
         customers = ingest.infer_customers_from_cards(raw_cards)
     else:
         customers = ingest.id_only_customers(cards.select("customer_id").distinct())
-    keys = ingest.merchant_key_table(raw_txns)
+    keys = stored(ingest.merchant_key_table(raw_txns), "merchant_keys")
     merchants = ingest.merchants_from_keys(keys)
-    built = ingest.with_quarantine(ingest.build_transactions(raw_txns, cards, keys))
+    built = stored(ingest.with_quarantine(ingest.build_transactions(raw_txns, cards, keys)), "transactions")
     kept = built.where(F.size("reasons") == 0).drop("reasons")
     categories = ingest.build_merchant_categories(raw_txns, lookup)
     return Prepared(customers, cards, categories, merchants, built, kept)
@@ -159,7 +167,7 @@ def load_raw_exports(spark: SparkSession, txns_path: str, lookup: DataFrame, out
     users, cards, txns = read_exports(spark, txns_path, users_path, cards_path, stage)
     if sample:
         txns = sample_head(txns, sample_size) if sample == "head" else sample_bernoulli(txns, sample_size, seed)
-    p = prepare(txns, lookup, users, cards)
+    p = prepare(txns, lookup, users, cards, stage)
     if dry_run:
         return load_report(p)
     return write_load(spark, p, out_dir)
