@@ -25,7 +25,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 from struct import pack
 
 import numpy as np
@@ -93,18 +93,16 @@ class TextEncoder:
         self.known: dict[str, bytes] = {"": b""}
         self.size = 0
 
-    def _keep(self, word: str, packed: bytes) -> None:
-        self.known[word] = packed
-        self.size += 4 * len(word) + len(packed) + ENTRY_BYTES
+    def _keep(self, words: list[str], packed: list[bytes]) -> None:
+        self.known.update(zip(words, packed, strict=True))
+        self.size += 4 * sum(map(len, words)) + sum(map(len, packed)) + ENTRY_BYTES * len(words)
 
     def _learn_plain(self, words: list[str]) -> None:
         groups = [" ".join(words[start:start + WORDS_AT_ONCE]) for start in range(0, len(words), WORDS_AT_ONCE)]
         found = self.plain_tokenizer.encode_batch_fast(groups, add_special_tokens=False)
         ids = np.array(list(chain.from_iterable(f.ids for f in found)), "<u4")
-        packed, begin = ids.tobytes(), 0
-        for word, end in zip(words, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
-            self._keep(word, packed[begin:end])
-            begin = end
+        packed, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        self._keep(words, [packed[begin:end] for begin, end in zip([0, *ends], ends)])
 
     def _learn(self, words: list[str]) -> None:
         pack_ids = lambda ids: pack(f"<{len(ids)}I", *ids)
@@ -112,22 +110,24 @@ class TextEncoder:
         groups = [joined[start:start + WORDS_AT_ONCE] for start in range(0, len(joined), WORDS_AT_ONCE)]
         encode = self.tokenizer.encode_batch_fast
         for some, found in zip(groups, encode([self.between.join(some) for some in groups], add_special_tokens=False)):
-            ids, begin = found.ids, 0
-            for word in some[:-1]:
+            ids, begin, packed = found.ids, 0, []
+            for _ in some[:-1]:
                 end = ids.index(self.between_id, begin)
-                self._keep(word, pack_ids(ids[begin:end]))
+                packed.append(pack_ids(ids[begin:end]))
                 begin = end + 1
-            self._keep(some[-1], pack_ids(ids[begin:]))
+            self._keep(some, [*packed, pack_ids(ids[begin:])])
         apart = list(set(words).difference(joined))
-        for word, found in zip(apart, encode(apart, add_special_tokens=False)):
-            self._keep(word, pack_ids(found.ids))
+        self._keep(apart, [pack_ids(found.ids) for found in encode(apart, add_special_tokens=False)])
 
     def encode(self, batch: list[str]) -> list[bytes]:
-        cut = [list(filter(None, text.replace("\n", " ").split(" "))) for text in batch]
+        cut = [text.replace("\n", " ").split(" ") for text in batch]
         if self.size > REMEMBERED_BYTES:
             self._forget()
         known, plain, other = self.known, {}, set()
-        for word in set(chain.from_iterable(cut)).difference(known):
+        words = list(chain.from_iterable(cut))
+        packed = list(map(known.get, words))
+        new = [at for at, ids in enumerate(packed) if ids is None]
+        for word in {words[at] for at in new}:
             letters = word.rstrip(MARKS)
             if self.has_plain and letters.isalpha() and (letters.isascii() or max(letters) <= LAST_PLAIN):
                 plain[word] = letters.lower() if self.lowers else letters
@@ -136,11 +136,12 @@ class TextEncoder:
         other.update({word[len(letters):] for word, letters in plain.items()})
         self._learn(list(other.difference(known)))
         self._learn_plain(list(set(plain.values()).difference(known)))
-        for word, letters in plain.items():
-            if word != letters:
-                known[word] = packed = known[letters] + known[word[len(letters):]]
-                self.size += 4 * len(word) + len(packed) + ENTRY_BYTES
-        return [b"".join(map(known.__getitem__, words)) for words in cut]
+        composed = [word for word, letters in plain.items() if word != letters]
+        self._keep(composed, [known[plain[word]] + known[word[len(plain[word]):]] for word in composed])
+        for at in new:
+            packed[at] = known[words[at]]
+        ends = list(accumulate(map(len, cut)))
+        return [b"".join(packed[begin:end]) for begin, end in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=2)
@@ -167,8 +168,7 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         counted = (table[slot] == pairs) & ~last[:-1]
         times = np.bincount(slot[counted], minlength=1 << TABLE_BITS)
         # Pairs of equal frequency are told apart by their slots.
-        weight = np.where(times < FREQUENT, 0, (times << TABLE_BITS) | np.arange(1 << TABLE_BITS))[slot]
-        weight[~counted] = 0
+        weight = np.where(times < FREQUENT, 0, (times << TABLE_BITS) | np.arange(1 << TABLE_BITS))[slot] * counted
         rises = weight[1:] > weight[:-1]
         best = weight > 0
         best[1:] &= rises
@@ -176,7 +176,9 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         taken = np.flatnonzero(best)
         if len(taken) < LEAST_GAIN * len(symbols):
             break
-        used = np.unique(slot[taken])
+        replaced = np.zeros(1 << TABLE_BITS, bool)
+        replaced[slot[taken]] = True
+        used = np.flatnonzero(replaced)
         number = np.zeros(1 << TABLE_BITS, np.uint64)
         number[used] = np.arange(size, size + len(used), dtype=np.uint64) + np.uint64(FIRST_NEW)
         rules.append(np.stack([table[used] >> np.uint64(32), table[used] & np.uint64(0xFFFFFFFF)], axis=1))
